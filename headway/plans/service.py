@@ -249,8 +249,3 @@ REPEATED_SERVICE_DATES_SQL = """
 SELECT service_id, date, exception_type, CAST(count(*) AS BIGINT) AS n_records
 FROM calendar_dates GROUP BY service_id, date, exception_type HAVING count(*) > 1
 """
-
-
-def filter_stops_bbox(spark: SparkSession, base: str) -> DataFrame:
-    """Raw stops inside the default regional box, all columns as text."""
-    return staging.filter_bbox(read_feed(spark, base).stops)
