@@ -77,11 +77,12 @@ DATA_TESTS = (
 def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
     """(name, inputs, build) in dependency order; build takes the stored inputs."""
     steps: list[tuple[str, tuple[str, ...], Callable[[dict[str, DataFrame]], DataFrame]]] = [
+        # Parents come before the tables whose relationship tests point at them.
         ("stg_stops", (), lambda t: staging.clean_stops(feed.stops)),
-        ("stg_stop_times", (), lambda t: staging.clean_stop_times(feed.stop_times)),
-        ("stg_trips", (), lambda t: staging.clean_trips(feed.trips)),
-        ("stg_routes", (), lambda t: staging.classify_routes(feed.routes)),
         ("stg_calendar", (), lambda t: svc.service_calendar(staging.active_service_dates(feed.calendar_dates))),
+        ("stg_routes", (), lambda t: staging.classify_routes(feed.routes)),
+        ("stg_trips", (), lambda t: staging.clean_trips(feed.trips)),
+        ("stg_stop_times", (), lambda t: staging.clean_stop_times(feed.stop_times)),
         ("stg_buurten", (), lambda t: geo.clean_zones(zones_raw)),
         (
             "int_stop_buurt",
