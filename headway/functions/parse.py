@@ -41,6 +41,19 @@ def is_blank(raw: Column) -> Column:
     return raw.isNull() | (raw == F.lit(""))
 
 
+def _clock_seconds(raw: Column) -> Column:
+    """3600h + 60m + s for text of exactly three colon-separated integers, else null.
+
+    Written with ``substring_index`` rather than ``split`` so no array is
+    built per row, and so the parsed value is one shared subexpression.
+    """
+    colons = F.length(raw) - F.length(F.replace(raw, F.lit(":"), F.lit("")))
+    h = F.substring_index(raw, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(raw, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(raw, ":", -1).try_cast("int")
+    return F.when(colons == 2, h * 3600 + m * 60 + s)
+
+
 def service_seconds(raw: Column, what: str = "departure_time") -> Column:
     """Seconds since the start of the service day for ``H:M:S`` text.
 
@@ -48,23 +61,9 @@ def service_seconds(raw: Column, what: str = "departure_time") -> Column:
     a night trip stays on the service day it belongs to.  A value that is not
     exactly three colon-separated integers fails the job; null stays null.
     """
-    parts = F.split(raw, ":")
-    h = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    s = F.get(parts, 2).try_cast("int")
-    ok = (F.size(parts) == 3) & h.isNotNull() & m.isNotNull() & s.isNotNull()
-    return F.when(raw.isNull(), F.lit(None).cast("int")).when(
-        ok, h * 3600 + m * 60 + s
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"cannot read {what}: '"), raw, F.lit("'")))
-    ).cast("int")
+    return _strict(_clock_seconds(raw), raw, what).cast("int")
 
 
 def service_seconds_or_null(raw: Column) -> Column:
     """Like :func:`service_seconds` but null for unreadable text (for checks)."""
-    parts = F.split(raw, ":")
-    h = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    s = F.get(parts, 2).try_cast("int")
-    ok = (F.size(parts) == 3) & h.isNotNull() & m.isNotNull() & s.isNotNull()
-    return F.when(ok, h * 3600 + m * 60 + s).cast("int")
+    return _clock_seconds(raw).cast("int")
