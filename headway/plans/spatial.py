@@ -3,14 +3,19 @@ assignment, and service levels per neighbourhood, district and municipality."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.rates import exact_weekly_sum
-from headway.operators import geo, quality as q, staging
+from headway.operators import geo, staging
+from headway.operators import quality as q
 from headway.operators import service as svc
+from headway.operators.audit import table_row_counts
 from headway.plans.models import Models
 from headway.plans.sql_parts import STG_STOPS, rd_sql
+from headway.sources.geopackage import scan_boundary_layer
 from headway.sources.store import TableStore
 from headway.sources.tables import read_feed, read_table, read_zones
 
@@ -219,11 +224,23 @@ def build_sample_zones(spark: SparkSession, base: str) -> DataFrame:
     return store.write("raw_zones", zones)
 
 
+def raw_boundaries(spark: SparkSession, base: str, layer: str = "buurten") -> DataFrame:
+    """The boundary layer under ``base`` with only the join keys, population and WKB.
+
+    Reads ``zones.gpkg`` (a GeoPackage layer) when present, else the Parquet
+    ``zones`` table; either way only the seven kept columns are read.
+    """
+    kept = [*svc.ZONE_KEYS, "aantal_inwoners"]
+    gpkg = f"{base.rstrip('/')}/zones.gpkg"
+    if os.path.exists(gpkg):
+        raw = scan_boundary_layer(spark, gpkg, layer, kept)
+        return raw.select(*svc.ZONE_KEYS, F.col("aantal_inwoners").cast("int"), "geometry")
+    return read_zones(spark, base).select(*kept, "geometry")
+
+
 def load_zone_boundaries(spark: SparkSession, base: str) -> DataFrame:
     """Load the boundary layer's join keys, population and WKB into the raw boundary table."""
-    raw = read_zones(spark, base).select(*svc.ZONE_KEYS, "aantal_inwoners", "geometry")
     store = TableStore.for_job(spark, "load_zone_boundaries", scope=base)
-    loaded = store.write("raw_zones", raw)
-    store.write("load_audit", loaded.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("zones").alias("table_name"), "row_count"))
+    loaded = store.write("raw_zones", raw_boundaries(spark, base))
+    store.write("load_audit", table_row_counts({"zones": loaded}))
     return loaded
