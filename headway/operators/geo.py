@@ -157,7 +157,8 @@ def geometry_counts(column: str = "geometry") -> dict[str, Column]:
     """Part, ring and vertex counts of a nested geometry column (null for null)."""
     polys = F.col(column)["polygons"]
     return {
-        "part_count": F.size(polys).cast("int"),
+        # size() of a null array is -1 unless ANSI mode is on; keep it null.
+        "part_count": F.when(polys.isNotNull(), F.size(polys)).cast("int"),
         "ring_count": F.aggregate(polys, F.lit(0), lambda acc, p: acc + F.size(p)).cast("int"),
         "vertex_count": F.aggregate(
             polys,

@@ -141,3 +141,8 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
+
+
+def write_table(df: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Create or fully replace table ``name`` in ``store`` and return it read back."""
+    return store.write(name, df)

@@ -242,3 +242,29 @@ def test_swapped_axes_match_nothing(spark):
     zones = geo.clean_zones(geo.square_zones(centres))
     stops = spark.createDataFrame([("s", "n", 4.8837, 52.3745)], "stop_id string, stop_name string, stop_latitude double, stop_longitude double")
     assert geo.assign_stops_to_zones(stops, zones).count() == 0
+
+
+def test_wkt_polygons(spark):
+    df = spark.createDataFrame(
+        [(1, "POLYGON ((0 0, 1 0, 1 1, 0 0), (0.2 0.2, 0.4 0.2, 0.4 0.4, 0.2 0.2))"),
+         (2, "MULTIPOLYGON(((0 0,1 0,1 1,0 0)),((5 5,6 5,6 6,5 5)))"),
+         (3, None)],
+        "fid long, geometry string",
+    )
+    got = {r["fid"]: r["geometry"] for r in geo.decode_wkt_polygons(df, srid=28992).collect()}
+
+    def as_xy(g):
+        return [[[(v["x"], v["y"]) for v in r] for r in p] for p in g["polygons"]]
+
+    assert as_xy(got[1]) == [[[(0, 0), (1, 0), (1, 1), (0, 0)], [(0.2, 0.2), (0.4, 0.2), (0.4, 0.4), (0.2, 0.2)]]]
+    assert not got[1]["multi"] and got[1]["srid"] == 28992
+    assert as_xy(got[2]) == [[[(0, 0), (1, 0), (1, 1), (0, 0)]], [[(5, 5), (6, 5), (6, 6), (5, 5)]]]
+    assert got[2]["multi"]
+    assert got[3] is None
+
+
+def test_zone_counts_null_geometry(spark):
+    df = zones_df(spark, [(1, EDGE_ZONES[2][1]), (2, None)])
+    got = {r["fid"]: r for r in df.select("fid", *[c.alias(n) for n, c in geo.geometry_counts().items()]).collect()}
+    assert (got[1]["part_count"], got[1]["ring_count"], got[1]["vertex_count"]) == (2, 2, 10)
+    assert got[2]["part_count"] is None and got[2]["vertex_count"] is None
