@@ -7,8 +7,8 @@ rollup check compares grand (or grouped) totals of two tables.  An empty
 table passes every check, so callers that care must also check row counts.
 
 :func:`quality_report` runs a list of rules and returns one result row per
-rule.  Not-null and range rules on the same table share a single scan and
-aggregation; the others are one aggregation each.
+rule.  Not-null, range and relationship rules on the same table share a
+single scan and aggregation; the others are one aggregation each.
 """
 
 from __future__ import annotations
@@ -128,27 +128,40 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
     ``params['total']`` aggregate).
     """
     parts: list[DataFrame] = []
+    row_rules = ("not_null", "accepted_range", "relationships")
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
-        if rule.check in ("not_null", "accepted_range"):
+        if rule.check in row_rules:
             by_table.setdefault(rule.table, []).append(rule)
+    # Row-level rules of one table share one pass: relationship parents are
+    # left-joined as distinct keys, then one aggregation counts every rule.
     for table, table_rules in by_table.items():
+        df = tables[table]
         exprs = []
         for i, rule in enumerate(table_rules):
             if rule.check == "not_null":
                 cond = F.col(rule.column).isNull()
-            else:
+            elif rule.check == "accepted_range":
                 cond = out_of_range(rule.column, rule.params.get("min_value"), rule.params.get("max_value"))
+            else:
+                flag = f"__parent_{i}"
+                keys = (
+                    tables[rule.params["to"]]
+                    .select(F.col(rule.params["field"]).alias(f"__key_{i}"))
+                    .filter(F.col(f"__key_{i}").isNotNull())
+                    .distinct()
+                    .withColumn(flag, F.lit(True))
+                )
+                df = df.join(keys, F.col(rule.column) == F.col(f"__key_{i}"), "left")
+                cond = F.col(rule.column).isNotNull() & F.col(flag).isNull()
             exprs.append(F.count_if(cond).alias(f"r{i}"))
-        counts = tables[table].agg(*exprs)
+        counts = df.agg(*exprs)
         rows = [F.struct(*_row(rule, F.col(f"r{i}"))) for i, rule in enumerate(table_rules)]
         parts.append(counts.select(F.inline(F.array(*rows))))
     for rule in rules:
         df = tables[rule.table]
         if rule.check == "unique":
             failing = check_unique(df, rule.column)
-        elif rule.check == "relationships":
-            failing = check_relationships(df, rule.column, tables[rule.params["to"]], rule.params["field"])
         elif rule.check == "rollup_reconciles":
             failing = check_rollup_reconciles(
                 df,
@@ -158,7 +171,7 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
                 tolerance=rule.params.get("tolerance", ROLLUP_TOLERANCE),
                 total=rule.params.get("total"),
             )
-        elif rule.check in ("not_null", "accepted_range"):
+        elif rule.check in row_rules:
             continue
         else:
             raise ValueError(f"unknown check {rule.check!r}")

@@ -88,9 +88,12 @@ def departure_events(
 ) -> DataFrame:
     """One row per timed call joined to its trip, service rate and route.
 
-    Stops are not joined: calls at unknown or non-boarding stops stay.
+    Stops are not joined: calls at unknown or non-boarding stops stay.  The
+    per-trip side (one row per trip, a fraction of the calls) is the hash
+    side of a shuffled hash join, so the call table is partitioned by trip
+    but never sorted; each task holds only its share of the trips.
     """
-    per_trip = trip_services(trips, calendar, routes)
+    per_trip = trip_services(trips, calendar, routes).hint("shuffle_hash")
     return stop_times.select("trip_id", "stop_id", "departure_seconds").join(
         per_trip, "trip_id", "inner"
     ).select(

@@ -74,8 +74,17 @@ DATA_TESTS = (
 )
 
 
+STORED = ("int_stop_buurt", "fct_departures", "mart_service_level_by_stop", "mart_service_level_by_buurt")
+
+
 def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
-    """(name, inputs, build) in dependency order; build takes the stored inputs."""
+    """(name, inputs, build) in dependency order; build takes the earlier models.
+
+    Staging models are lazy views over the raw tables, as staging is meant to
+    be; the intermediate and mart models in ``STORED`` are written once and
+    read back by everything downstream.  The zone view used by the tests is
+    the filtered raw layer, so checking its keys never decodes geometry.
+    """
     steps: list[tuple[str, tuple[str, ...], Callable[[dict[str, DataFrame]], DataFrame]]] = [
         # Parents come before the tables whose relationship tests point at them.
         ("stg_stops", (), lambda t: staging.clean_stops(feed.stops)),
@@ -83,11 +92,15 @@ def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
         ("stg_routes", (), lambda t: staging.classify_routes(feed.routes)),
         ("stg_trips", (), lambda t: staging.clean_trips(feed.trips)),
         ("stg_stop_times", (), lambda t: staging.clean_stop_times(feed.stop_times)),
-        ("stg_buurten", (), lambda t: geo.clean_zones(zones_raw)),
+        (
+            "stg_buurten",
+            (),
+            lambda t: zones_raw.filter(F.col("aantal_inwoners") >= 0).select(*geo.ZONE_KEYS, "aantal_inwoners", "geometry"),
+        ),
         (
             "int_stop_buurt",
             ("stg_stops", "stg_buurten"),
-            lambda t: geo.assign_stops_to_zones(t["stg_stops"], t["stg_buurten"], cell_size),
+            lambda t: geo.assign_stops_to_zones(t["stg_stops"], geo.clean_zones(t["stg_buurten"]), cell_size),
         ),
         (
             "fct_departures",
@@ -110,13 +123,17 @@ def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
     return steps
 
 
+def _make(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    return store.write(name, df) if name in STORED else df
+
+
 def materialise_models(
     feed: Feed, zones_raw: DataFrame, store: TableStore, cell_size: float = geo.DEFAULT_CELL_SIZE
 ) -> dict[str, DataFrame]:
-    """Write every model once (no blocking) and return them read back."""
+    """Build every model (storing the intermediate and mart tables), without blocking."""
     tables: dict[str, DataFrame] = {}
     for name, _inputs, build in _model_steps(feed, zones_raw, cell_size):
-        tables[name] = store.write(name, build(tables))
+        tables[name] = _make(store, name, build(tables))
     return tables
 
 
@@ -145,7 +162,7 @@ def build(
             blocked[name] = f"depends on {', '.join(missing)}"
             report.append((name, "skipped", blocked[name]))
             continue
-        tables[name] = store.write(name, make(tables))
+        tables[name] = _make(store, name, make(tables))
         rules = [r for r in DATA_TESTS if r.table == name and all(
             dep in tables for dep in (r.params.get("to"), r.params.get("parent")) if dep
         )]
