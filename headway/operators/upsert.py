@@ -1,0 +1,53 @@
+"""Replacing groups of rows in stored tables (upserts).
+
+Groups are matched null-safely on their key columns.  For bucketed tables
+(see :class:`headway.sources.store.TableStore`) only the buckets an update
+touches are read and rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headway.sources.store import TableStore
+
+# Buckets per stored table; size them so one bucket is a few hundred MB.
+DEFAULT_BUCKETS = 32
+
+
+def upsert_groups(old: DataFrame | None, updated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``old`` with every group present in ``updated`` replaced by its new row.
+
+    Keys match null-safely, so a null key is a group like any other.
+    """
+    if old is None:
+        return updated
+    cond = None
+    for k in keys:
+        term = old[k].eqNullSafe(updated[k])
+        cond = term if cond is None else cond & term
+    kept = old.join(updated.select(*keys), cond, "left_anti")
+    return kept.unionByName(updated.select(*old.columns))
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Hash bucket of a key (null-safe: a null key hashes like any value)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_buckets(
+    store: TableStore, name: str, updated: DataFrame, keys: Sequence[str], bucket_keys: Sequence[str], buckets: int
+) -> tuple[DataFrame, list[int]]:
+    """Replace the groups in ``updated`` within the stored bucketed table ``name``.
+
+    Only the buckets the update touches are read and rewritten.  Returns the
+    touched buckets' new rows and the bucket numbers.
+    """
+    updated = updated.withColumn("bucket", bucket_of(bucket_keys, buckets))
+    touched = [r["bucket"] for r in updated.select("bucket").distinct().collect()]  # at most ``buckets`` values
+    old = store.read_buckets(name, touched) if store.exists(name) else None
+    merged = upsert_groups(old, updated, keys)
+    return store.write_buckets(name, merged, "bucket", touched), touched

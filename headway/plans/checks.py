@@ -10,7 +10,7 @@ from headway.functions.rates import exact_weekly_sum
 from headway.operators import quality as q
 from headway.operators import staging
 from headway.plans.models import Models
-from headway.plans.sql_parts import BY_STOP, CALENDAR, CALLS, FACTS
+from headway.plans.sql_parts import BY_STOP, CALENDAR, CALLS
 from headway.sources.tables import read_feed, read_zones
 
 CALL_COLUMNS = ("trip_id", "stop_id", "stop_sequence", "departure_time_raw", "departure_seconds")

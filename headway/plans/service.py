@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import service as svc
-from headway.operators import staging
 from headway.plans.models import Models
 from headway.plans.sql_parts import BY_STOP, CALENDAR, CALLS, EVENTS, FACTS, ROUTES
 from headway.sources.tables import read_feed

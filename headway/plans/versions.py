@@ -5,7 +5,8 @@ it: per stop_id, the set of rows is fingerprinted (row count and two
 order-independent sums of row hashes, so no group is ever collected into one
 place), and only stop_ids whose fingerprint changed are replaced, inserted or
 deleted.  When nothing changed no new version is written, so merging the same
-feed twice changes nothing.
+feed twice changes nothing.  The stored table is bucketed by a hash of the
+key, and a merge rewrites only the buckets that hold a changed key.
 
 :func:`snapshot_service_levels` keeps the full history instead: each row is
 valid from the feed version that introduced it until the version that
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import staging
+from headway.operators.upsert import DEFAULT_BUCKETS, bucket_of
 from headway.plans.models import Models
 from headway.sources.store import TableStore
 from headway.sources.tables import read_feed
@@ -60,16 +62,18 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str
     return both.filter(~same).select(F.coalesce(F.col("k"), F.col("k2")).alias(key), change.alias("change"))
 
 
-def merge_service_levels(store: TableStore, table: str, current: DataFrame, key: str = "stop_id") -> DataFrame:
+def merge_service_levels(
+    store: TableStore, table: str, current: DataFrame, key: str = "stop_id", buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Upsert ``current`` into the stored ``table`` by ``key``, with deletes.
 
-    Returns the stored table after the merge; also records the counts of
-    inserted, updated and deleted keys in ``<table>_merge_log``.
+    The stored table is bucketed by a hash of the key; only buckets holding a
+    changed key are rewritten.  Returns the stored table after the merge and
+    records the counts of inserted, updated and deleted keys in
+    ``<table>_merge_log``.
     """
     columns = list(current.columns)
-    if not store.exists(table):
-        store.write(table, current.limit(0))
-    old = store.read(table)
+    old = store.read(table).select(*columns) if store.exists(table) else current.limit(0)
     changes = store.write(f"{table}_changes", changed_keys(old, current, key, columns))
     summary = changes.groupBy().agg(
         F.count_if(F.col("change") == "insert").alias("inserted"),
@@ -79,12 +83,16 @@ def merge_service_levels(store: TableStore, table: str, current: DataFrame, key:
     counts = summary.first()
     if counts["inserted"] + counts["updated"] + counts["deleted"] == 0:
         return old
+    changes = changes.withColumn("bucket", bucket_of([key], buckets))
+    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # at most ``buckets`` values
     keys = changes.select(key)
-    kept = old.join(keys, _key_eq(old, keys, key), "left_anti")
+    old_part = store.read_buckets(table, touched).select(*columns) if store.exists(table) else old
+    kept = old_part.join(keys, _key_eq(old_part, keys, key), "left_anti")
     replaced = current.join(keys, _key_eq(current, keys, key), "left_semi")
-    merged = store.write(table, kept.unionByName(replaced.select(*columns)))
+    rows = kept.unionByName(replaced.select(*columns)).withColumn("bucket", bucket_of([key], buckets))
+    store.write_buckets(table, rows, "bucket", touched)
     store.write(f"{table}_merge_log", summary)
-    return merged
+    return store.read(table).select(*columns)
 
 
 def merge_stop_service_levels(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,12 @@ Layout::
     <root>/<table>/v<seq>-<token>/part-*.parquet
     <root>/<table>/_commits/<seq>          (text: version folder or "-absent-")
 
+A *bucketed* table is split by a hash-bucket column.  A write replaces only
+the buckets it names: their rows go to a fresh version folder, and the commit
+records a manifest that points untouched buckets at the folders of earlier
+versions.  An upsert that touches a few buckets therefore rewrites those
+buckets only, however large the table is.
+
 Paths go through Hadoop's FileSystem API, so any filesystem Spark can write
 to works (local folders in tests, object stores or HDFS on a cluster).
 """
@@ -21,12 +27,17 @@ to works (local folders in tests, object stores or HDFS on a cluster).
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _ABSENT = "-absent-"
+_BUCKETED = "buckets:"
+_BUCKET_DIR = "__bucket"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -108,14 +119,20 @@ class TableStore:
         finally:
             out.close()
 
-    def current_version(self, name: str) -> str | None:
-        """Path of the table's committed version, or None if absent."""
+    def _marker(self, name: str) -> str | None:
         commits = self._commits(name)
         if not commits:
             return None
         value = self._read_marker(name, commits[-1])
-        if value == _ABSENT:
+        return None if value == _ABSENT else value
+
+    def current_version(self, name: str) -> str | None:
+        """Path (or bucket manifest) of the table's committed version, or None if absent."""
+        value = self._marker(name)
+        if value is None:
             return None
+        if value.startswith(_BUCKETED):
+            return value
         return f"{self._table(name)}/{value}"
 
     def exists(self, name: str) -> bool:
@@ -137,10 +154,63 @@ class TableStore:
         self._commit(name, _ABSENT)
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_version(name)
-        if path is None:
+        value = self._marker(name)
+        if value is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        if value.startswith(_BUCKETED):
+            return self.read_buckets(name)
+        return self.spark.read.parquet(f"{self._table(name)}/{value}")
+
+    # Bucketed tables
+
+    def _manifest(self, name: str) -> dict | None:
+        value = self._marker(name)
+        if value is None or not value.startswith(_BUCKETED):
+            return None
+        return json.loads(value[len(_BUCKETED):])
+
+    def read_buckets(self, name: str, buckets=None) -> DataFrame:
+        """Rows of a bucketed table, optionally only of the given buckets."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            raise FileNotFoundError(f"table {name!r} is not a bucketed table under {self.root}")
+        struct = StructType.fromJson(manifest["schema"])
+        wanted = manifest["buckets"] if buckets is None else {
+            str(b): manifest["buckets"][str(b)] for b in buckets if str(b) in manifest["buckets"]
+        }
+        paths = [f"{self._table(name)}/{rel}" for rel in wanted.values()]
+        if not paths:
+            return self.spark.createDataFrame([], struct)
+        return self.spark.read.schema(struct).parquet(*paths)
+
+    def write_buckets(self, name: str, df: DataFrame, bucket: str, buckets) -> DataFrame:
+        """Replace ``buckets`` of table ``name`` by the rows of ``df`` (all within them).
+
+        ``bucket`` is the column holding each row's bucket number.  Buckets
+        named but without rows become empty.  Returns the replaced buckets
+        read back.
+        """
+        buckets = sorted({int(b) for b in buckets})
+        manifest = self._manifest(name) or {"schema": None, "buckets": {}}
+        seq = (self._commits(name) or [0])[-1] + 1
+        folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
+        # One task writes each bucket, so a bucket is one file, not one per task.
+        (df.withColumn(_BUCKET_DIR, F.col(bucket)).repartition(F.col(_BUCKET_DIR)).write.mode("errorifexists")
+           .partitionBy(_BUCKET_DIR).parquet(f"{self._table(name)}/{folder}"))
+        written = set()
+        base = self._Path(f"{self._table(name)}/{folder}")
+        for status in self._fs.listStatus(base):
+            part = status.getPath().getName()
+            if part.startswith(f"{_BUCKET_DIR}="):
+                written.add(int(part.split("=", 1)[1]))
+        for b in buckets:
+            if b in written:
+                manifest["buckets"][str(b)] = f"{folder}/{_BUCKET_DIR}={b}"
+            else:
+                manifest["buckets"].pop(str(b), None)
+        manifest["schema"] = json.loads(df.schema.json())
+        self._commit(name, _BUCKETED + json.dumps(manifest, sort_keys=True))
+        return self.read_buckets(name, buckets)
 
 
 def write_table(df: DataFrame, store: TableStore, name: str) -> DataFrame:

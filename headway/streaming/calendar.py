@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from headway.functions.rates import days_per_week_hundredths, from_hundredths
 from headway.operators import staging
 from headway.sources.store import TableStore
-from headway.streaming.common import run_to_completion, stream_table, upsert_groups
+from headway.operators.upsert import DEFAULT_BUCKETS, upsert_buckets
+from headway.streaming.common import run_to_completion, stream_table
 
 CALENDAR_COLUMNS = ("service_id", "total_service_days", "service_start_date", "service_end_date", "days_per_week")
 
@@ -30,8 +31,14 @@ def with_rate(per_service: DataFrame) -> DataFrame:
     )
 
 
-def start_service_calendar(calendar_raw_stream: DataFrame, store: TableStore, checkpoint: str):
-    """Start the streaming query; returns the running StreamingQuery."""
+def start_service_calendar(
+    calendar_raw_stream: DataFrame, store: TableStore, checkpoint: str, buckets: int = DEFAULT_BUCKETS
+):
+    """Start the streaming query; returns the running StreamingQuery.
+
+    The stored calendar is bucketed by service, so a micro-batch rewrites
+    only the buckets of the services it changed.
+    """
     active = staging.active_service_dates(calendar_raw_stream)
     per_service = active.groupBy("service_id").agg(
         F.count(F.lit(1)).alias("total_service_days"),
@@ -40,8 +47,7 @@ def start_service_calendar(calendar_raw_stream: DataFrame, store: TableStore, ch
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        old = store.read("service_calendar") if store.exists("service_calendar") else None
-        store.write("service_calendar", upsert_groups(old, with_rate(batch), ["service_id"]))
+        upsert_buckets(store, "service_calendar", with_rate(batch), ["service_id"], ["service_id"], buckets)
 
     return (
         per_service.writeStream.outputMode("update")
@@ -58,8 +64,7 @@ def stream_service_calendar(spark: SparkSession, base: str) -> DataFrame:
     stream = stream_table(spark, base, "calendar_dates")
     run_to_completion(start_service_calendar(stream, store, store.path("_checkpoint")))
     if not store.exists("service_calendar"):
-        empty = spark.createDataFrame(
+        return spark.createDataFrame(
             [], "service_id string, total_service_days bigint, service_start_date date, "
             "service_end_date date, days_per_week double")
-        store.write("service_calendar", empty)
     return store.read("service_calendar").select(*CALENDAR_COLUMNS)

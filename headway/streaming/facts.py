@@ -18,7 +18,8 @@ from headway.operators import service as svc
 from headway.operators import staging
 from headway.sources.store import TableStore
 from headway.sources.tables import read_feed
-from headway.streaming.common import run_to_completion, stream_table, upsert_groups
+from headway.operators.upsert import DEFAULT_BUCKETS, bucket_of, upsert_buckets
+from headway.streaming.common import run_to_completion, stream_table
 
 ROUTE_KEYS = (*svc.FACT_KEYS, "route_id")
 
@@ -40,17 +41,22 @@ def facts_from_route_counts(per_route: DataFrame) -> DataFrame:
 
 
 def start_departure_facts(
-    calls_raw_stream: DataFrame, trips_per_service: DataFrame, store: TableStore, checkpoint: str
+    calls_raw_stream: DataFrame, trips_per_service: DataFrame, store: TableStore, checkpoint: str,
+    buckets: int = DEFAULT_BUCKETS,
 ):
-    """Start the streaming query; returns the running StreamingQuery."""
+    """Start the streaming query; returns the running StreamingQuery.
+
+    Both stored tables are bucketed by the fact key, so a micro-batch
+    rewrites only the buckets whose groups it changed.
+    """
     calls = staging.clean_stop_times(calls_raw_stream).select("trip_id", "stop_id")
     events = calls.join(trips_per_service, "trip_id", "inner")
     counts = events.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("calls"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        old = store.read("route_counts") if store.exists("route_counts") else None
-        merged = store.write("route_counts", upsert_groups(old, batch, ROUTE_KEYS))
-        store.write("departure_facts", facts_from_route_counts(merged))
+        merged, touched = upsert_buckets(store, "route_counts", batch, ROUTE_KEYS, svc.FACT_KEYS, buckets)
+        facts = facts_from_route_counts(merged).withColumn("bucket", bucket_of(svc.FACT_KEYS, buckets))
+        store.write_buckets("departure_facts", facts, "bucket", touched)
 
     return (
         counts.writeStream.outputMode("update")
@@ -72,6 +78,7 @@ def stream_departure_facts(spark: SparkSession, base: str) -> DataFrame:
     query = start_departure_facts(stream_table(spark, base, "stop_times"), per_trip, store, store.path("_checkpoint"))
     run_to_completion(query)
     if not store.exists("departure_facts"):
-        store.write("departure_facts", facts_from_route_counts(
-            spark.createDataFrame([], per_trip.select(*svc.FACT_KEYS, "route_id").schema.add("calls", "long"))))
-    return store.read("departure_facts")
+        return facts_from_route_counts(
+            spark.createDataFrame([], per_trip.select(*svc.FACT_KEYS, "route_id").schema.add("calls", "long"))
+        )
+    return store.read("departure_facts").drop("bucket")

@@ -50,11 +50,11 @@ def test_stream_facts_equal_batch_facts_across_restarts(spark, tiny_dir, tmp_pat
     want = svc.departure_facts(svc.departure_events(
         staging.clean_stop_times(feed.stop_times), staging.clean_trips(feed.trips), calendar,
         staging.classify_routes(feed.routes)))
-    _same(store.read("departure_facts"), want)
+    _same(store.read("departure_facts").drop("bucket"), want)
     # A restart with nothing new changes nothing.
     stream = stream_table(spark, src, "stop_times")
     run_to_completion(sfacts.start_departure_facts(stream, per_trip, store, checkpoint))
-    _same(store.read("departure_facts"), want)
+    _same(store.read("departure_facts").drop("bucket"), want)
 
 
 def test_stream_calendar_handles_late_rows(spark, tmp_path):

@@ -74,3 +74,16 @@ def test_store_versions_and_tombstones(spark, tmp_path):
     assert not store.exists("x")
     store.write("x", spark.range(1).select(F.lit("again").alias("v")))
     assert store.read("x").first()["v"] == "again"
+
+
+def test_bucketed_writes_replace_only_named_buckets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([(b, f"v{b}") for b in range(4)], "bucket int, value string")
+    store.write_buckets("b", rows, "bucket", range(4))
+    first = store.current_version("b")
+    store.write_buckets("b", spark.createDataFrame([(1, "new")], rows.schema), "bucket", [1, 2])
+    got = sorted((r["bucket"], r["value"]) for r in store.read("b").collect())
+    assert got == [(0, "v0"), (1, "new"), (3, "v3")]
+    assert sorted(r["value"] for r in store.read_buckets("b", [0, 3]).collect()) == ["v0", "v3"]
+    # Untouched buckets still point at the first version's files.
+    assert '"0": "' + first.split('"0": "')[1].split('"')[0] in store.current_version("b")
