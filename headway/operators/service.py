@@ -248,3 +248,33 @@ def approx_distinct_routes_per_stop(events: DataFrame, rsd: float = 0.01) -> Dat
     return events.groupBy("stop_id").agg(
         F.approx_count_distinct("route_id", rsd).cast("double").alias("routes_estimate")
     )
+
+
+def weekly_departures_by_route(events: DataFrame) -> DataFrame:
+    """Per route: stops served, calls per service day summed over services, and weekly departures.
+
+    Counted per route, stop and service first, so a busy stop or service is
+    collapsed map-side before the route totals are shuffled.
+    """
+    per_stop = events.groupBy("route_id", "route_category", "stop_id", "service_id", "days_per_week").agg(
+        F.count(F.lit(1)).alias("calls")
+    )
+    weekly = F.col("calls") * to_hundredths(F.col("days_per_week"))
+    return per_stop.groupBy("route_id", "route_category").agg(
+        F.count_distinct("stop_id").alias("stops_served"),
+        F.sum("calls").alias("departures_per_service_day"),
+        from_hundredths(F.sum(weekly)).alias("departures_per_week"),
+    )
+
+
+def service_level_by_stop_and_hour(events: DataFrame) -> DataFrame:
+    """Weekly departures per stop and hour of the service day (hours may pass 24)."""
+    hour = F.floor(F.col("departure_seconds") / F.lit(3600)).cast("int")
+    per_service = events.groupBy("stop_id", hour.alias("service_hour"), "service_id", "days_per_week").agg(
+        F.count(F.lit(1)).alias("calls")
+    )
+    weekly = F.col("calls") * to_hundredths(F.col("days_per_week"))
+    return per_service.groupBy("stop_id", "service_hour").agg(
+        F.sum("calls").alias("departures_per_service_day"),
+        from_hundredths(F.sum(weekly)).alias("departures_per_week"),
+    )

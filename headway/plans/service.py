@@ -248,3 +248,32 @@ REPEATED_SERVICE_DATES_SQL = """
 SELECT service_id, date, exception_type, CAST(count(*) AS BIGINT) AS n_records
 FROM calendar_dates GROUP BY service_id, date, exception_type HAVING count(*) > 1
 """
+
+
+def weekly_departures_by_route(spark: SparkSession, base: str) -> DataFrame:
+    """Weighted weekly departures and stops served per route."""
+    return svc.weekly_departures_by_route(_models(spark, base).events)
+
+
+WEEKLY_DEPARTURES_BY_ROUTE_SQL = f"""
+WITH {EVENTS}
+SELECT route_id, route_category,
+       CAST(count(DISTINCT stop_id) AS BIGINT) AS stops_served,
+       CAST(count(*) AS BIGINT) AS departures_per_service_day,
+       CAST(sum(CAST(round(days_per_week * 100) AS BIGINT)) AS DOUBLE) / 100 AS departures_per_week
+FROM events GROUP BY route_id, route_category
+"""
+
+
+def service_level_by_stop_and_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly departures per stop and hour of the service day."""
+    return svc.service_level_by_stop_and_hour(_models(spark, base).events)
+
+
+SERVICE_LEVEL_BY_STOP_AND_HOUR_SQL = f"""
+WITH {EVENTS}
+SELECT stop_id, CAST(departure_seconds // 3600 AS INTEGER) AS service_hour,
+       CAST(count(*) AS BIGINT) AS departures_per_service_day,
+       CAST(sum(CAST(round(days_per_week * 100) AS BIGINT)) AS DOUBLE) / 100 AS departures_per_week
+FROM events GROUP BY stop_id, departure_seconds // 3600
+"""
