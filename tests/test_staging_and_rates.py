@@ -111,3 +111,34 @@ def test_bbox_filter_keeps_bounds_and_drops_junk(spark):
     assert sorted(r["stop_id"] for r in once.collect()) == ["edge", "in"]
     assert sorted(once.collect()) == sorted(staging.filter_bbox(once).collect())
     assert once.schema == df.schema
+
+
+def test_unserved_stop_gets_zeros(spark):
+    stops = spark.createDataFrame([("a", "A", 52.0, 4.9), ("b", "B", 52.1, 4.9)],
+                                  "stop_id string, stop_name string, stop_latitude double, stop_longitude double")
+    facts = spark.createDataFrame([("a", "wd", "bus", 5.28, 3, 2, 15.84)],
+                                  "stop_id string, service_id string, route_category string, days_per_week double, "
+                                  "departures_per_service_day bigint, distinct_routes bigint, departures_per_week double")
+    got = {r["stop_id"]: (r["departures_per_week"], r["routes_serving_stop"])
+           for r in svc.service_level_by_stop(facts, stops).collect()}
+    assert got == {"a": (15.84, 2), "b": (0.0, 0)}
+    assert [r["stop_id"] for r in svc.unserved_boarding_stops(facts, stops).collect()] == ["b"]
+
+
+def test_zone_population_filter(spark):
+    from headway.operators import geo
+
+    rows = [(i, f"BU{i}", "n", "WK", "GM", "g", pop, None) for i, pop in enumerate([-99997, None, 0, 12])]
+    zones = spark.createDataFrame(rows, "fid long, buurtcode string, buurtnaam string, wijkcode string, "
+                                        "gemeentecode string, gemeentenaam string, aantal_inwoners int, geometry binary")
+    assert sorted(r["aantal_inwoners"] for r in geo.clean_zones(zones).collect()) == [0, 12]
+
+
+def test_staging_reads_only_needed_columns(spark, tiny_dir):
+    from headway.plans.models import Models
+    from headway.sources.tables import read_feed
+
+    plan = Models(read_feed(spark, tiny_dir)).facts._jdf.queryExecution().executedPlan().toString()
+    assert "stop_headsign" not in plan and "shape_dist_traveled" not in plan
+    assert "IsNotNull(departure_time)" in plan  # the untimed-call filter reaches the scan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
