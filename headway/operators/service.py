@@ -16,8 +16,8 @@ to the result on trip_id.  Aggregations are written in two levels so that the
 partial, map-side step collapses hot keys (a central station, a weekday
 service) before anything is shuffled.
 
-Some rules look odd but are kept so results stay comparable with the original
-pipeline: the weekly rate's span excludes the final day (so a Monday-Friday
+Some rules look odd but are kept on purpose, so figures stay comparable with
+those published before: the weekly rate's span excludes the final day (so a Monday-Friday
 service over eight weeks gets 5.28); the rate is rounded before it is
 multiplied; removals are ignored rather than subtracted and repeated dates
 count twice; every timed call, a trip's last one included, is a departure;
@@ -50,7 +50,7 @@ def service_calendar(active_dates: DataFrame) -> DataFrame:
 
     ``days_per_week = round(n / max((last - first) / 7, 1), 2)``, halves away
     from zero, computed exactly in integers.  The span is per service and
-    excludes the final day, as in the original pipeline.  A null service_id
+    excludes the final day, by definition.  A null service_id
     forms its own row.
     """
     per_service = active_dates.groupBy("service_id").agg(

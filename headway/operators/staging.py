@@ -114,7 +114,7 @@ def active_service_dates(calendar_dates_raw: DataFrame) -> DataFrame:
     """``(service_id, service_date)`` for each addition row (exception_type '1').
 
     Removals are dropped, not subtracted, and a repeated row stays repeated,
-    matching the original pipeline's calendar rule.
+    by the calendar rule.
     """
     return calendar_dates_raw.filter(F.col("exception_type") == F.lit("1")).select(
         F.col("service_id"),
