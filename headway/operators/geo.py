@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions import wkb
+from headway.functions.parse import strict_int
 from headway.functions.rd import RD_NEW, WGS84, check_transform, rd_xy
 
 DEFAULT_CELL_SIZE = 2000.0  # grid cell side in RD metres
@@ -198,7 +199,7 @@ def square_zones(
     lat_c = F.col(lat).cast("double")
     wgs = centres.select(
         *keys,
-        F.col(population).cast("int").alias("aantal_inwoners"),
+        strict_int(F.col(population).cast("string"), population).alias("aantal_inwoners"),
         F.struct(
             F.lit(WGS84).alias("srid"),
             F.lit(False).alias("multi"),

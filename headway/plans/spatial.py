@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.rates import exact_weekly_sum
+from headway.functions.rd import RD_NEW
 from headway.operators import geo, staging
 from headway.operators import quality as q
 from headway.operators import service as svc
@@ -49,7 +50,7 @@ def clean_zones(spark: SparkSession, base: str) -> DataFrame:
     return zones.select(
         *svc.ZONE_KEYS,
         "aantal_inwoners",
-        F.col("geometry")["srid"].alias("srid"),
+        F.lit(RD_NEW).alias("srid"),  # the layer's label, also on rows without a geometry
         *[c.alias(n) for n, c in geo.geometry_counts().items()],
     )
 
