@@ -76,6 +76,13 @@ DATA_TESTS = (
 
 STORED = ("int_stop_buurt", "fct_departures", "mart_service_level_by_stop", "mart_service_level_by_buurt")
 
+# Staged calls and trips can be stored bucketed by trip_id (``buckets=``), so
+# the events join and the calls-to-trips relationship test read co-located
+# buckets instead of shuffling the largest table.  Storing them costs one
+# shuffle and write of the calls, so it pays off when several jobs reuse the
+# staged tables; a single build does not need it.
+CO_LOCATED = ("stg_stop_times", "stg_trips")
+
 
 def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
     """(name, inputs, build) in dependency order; build takes the earlier models.
@@ -123,17 +130,31 @@ def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
     return steps
 
 
-def _make(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+def _make(store: TableStore, name: str, df: DataFrame, buckets: int | None = None) -> DataFrame:
+    if buckets and name in CO_LOCATED:
+        return store.write_bucketed_table(name, df, ["trip_id"], buckets)
     return store.write(name, df) if name in STORED else df
 
 
+def default_buckets(spark) -> int:
+    """Bucket count for co-located staging: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialise_models(
-    feed: Feed, zones_raw: DataFrame, store: TableStore, cell_size: float = geo.DEFAULT_CELL_SIZE
+    feed: Feed,
+    zones_raw: DataFrame,
+    store: TableStore,
+    cell_size: float = geo.DEFAULT_CELL_SIZE,
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Build every model (storing the intermediate and mart tables), without blocking."""
+    """Build every model (storing the intermediate and mart tables), without blocking.
+
+    With ``buckets``, staged calls and trips are stored bucketed by trip_id.
+    """
     tables: dict[str, DataFrame] = {}
     for name, _inputs, build in _model_steps(feed, zones_raw, cell_size):
-        tables[name] = _make(store, name, build(tables))
+        tables[name] = _make(store, name, build(tables), buckets)
     return tables
 
 
@@ -143,7 +164,11 @@ def run_tests(tables: dict[str, DataFrame], rules=DATA_TESTS) -> DataFrame:
 
 
 def build(
-    feed: Feed, zones_raw: DataFrame, store: TableStore, cell_size: float = geo.DEFAULT_CELL_SIZE
+    feed: Feed,
+    zones_raw: DataFrame,
+    store: TableStore,
+    cell_size: float = geo.DEFAULT_CELL_SIZE,
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild all models with their tests; returns the stored tables that were built.
 
@@ -162,7 +187,7 @@ def build(
             blocked[name] = f"depends on {', '.join(missing)}"
             report.append((name, "skipped", blocked[name]))
             continue
-        tables[name] = _make(store, name, make(tables))
+        tables[name] = _make(store, name, make(tables), buckets)
         rules = [r for r in DATA_TESTS if r.table == name and all(
             dep in tables for dep in (r.params.get("to"), r.params.get("parent")) if dep
         )]

@@ -149,6 +149,25 @@ class TableStore:
         self._commit(name, folder)
         return self.read(name)
 
+    def write_bucketed_table(self, name: str, df: DataFrame, keys, buckets: int) -> DataFrame:
+        """Write ``df`` as a new version bucketed by ``keys`` and return it as a bucketed table.
+
+        The files go to a fresh version folder of this store, registered in
+        the session catalog as an external bucketed table, so joins and
+        aggregations on ``keys`` between tables bucketed alike need no
+        shuffle.  Readers in later sessions see a plain version folder.
+        """
+        seq = (self._commits(name) or [0])[-1] + 1
+        token = uuid.uuid4().hex[:12]
+        folder = f"v{seq:08d}-{token}"
+        scope = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
+        table = f"headway_{scope}_{name}_{seq:08d}_{token}"
+        # Repartitioning by the keys first makes each bucket one file, not one per task.
+        (df.repartition(buckets, *[F.col(k) for k in keys]).write.mode("errorifexists").bucketBy(buckets, *keys)
+           .option("path", f"{self._table(name)}/{folder}").saveAsTable(table))
+        self._commit(name, folder)
+        return self.spark.table(table)
+
     def mark_absent(self, name: str) -> None:
         """Record that the table has no current version."""
         self._commit(name, _ABSENT)

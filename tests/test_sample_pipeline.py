@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import sample_feed
 from headway.operators import geo
 from headway.operators import reconcile as rec
+from headway.operators import service as svc
 from headway.plans import build
 from headway.sources.feed import load_feed
 from headway.sources.store import TableStore
@@ -139,3 +140,17 @@ def test_missing_input_is_reported(spark, tmp_path):
     audit = {r["table_name"]: (r["present"], r["row_count"]) for r in load_feed(spark, folder, store).collect()}
     assert audit["routes"] == (False, None)
     assert not store.exists("routes")  # the earlier load's table is not left in place
+
+
+def test_co_located_build_matches_and_skips_the_call_shuffle(spark, sample, tmp_path):
+    store = TableStore(spark, str(tmp_path / "co"))
+    zones = store.write("raw_zones", geo.square_zones(spark.createDataFrame(sample_feed.zone_centres())))
+    tables = build.build(sample["feed"], zones, store, buckets=4)
+    a, b = tables["fct_departures"], sample["tables"]["fct_departures"]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    events = svc.departure_events(tables["stg_stop_times"], tables["stg_trips"], tables["stg_calendar"],
+                                  tables["stg_routes"])
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("ShuffledHashJoin"):]
+    assert "Bucketed: true" in join
+    assert "hashpartitioning(trip_id" not in plan
