@@ -12,31 +12,21 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from headway.operators.skew import DEFAULT_SALTS, salted_join
 from headway.operators.staging import filter_bbox
 from headway.sources.tables import Feed
 
 
-# Salt values per stop: calls of one stop are spread over this many join keys.
-DEFAULT_SALTS = 16
-
-
 def clipped_stop_times(stop_times_raw: DataFrame, kept_stops: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Raw calls whose stop_id equals a kept stop's id (exact text).
 
     A single stop can hold a large share of all calls, so the semi join is
-    salted: each call gets a salt from a hash of its own columns (stable if a
-    task is retried), and the kept stop ids, a far smaller table, are repeated
-    once per salt value.  The hot stop's calls then spread over ``salts``
-    join keys.  A semi join never repeats a call, so the result is the same.
+    salted (see :mod:`headway.operators.skew`); a semi join never repeats a
+    call, so the result is the same.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stop_times_raw.columns]), F.lit(salts)).cast("int")
-    calls = stop_times_raw.withColumn("__salt", salt)
-    keys = kept_stops.select("stop_id").distinct().withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    return calls.join(keys, ["stop_id", "__salt"], "left_semi").select(*stop_times_raw.columns)
+    keys = kept_stops.select("stop_id").distinct()
+    return salted_join(stop_times_raw, keys, ["stop_id"], "left_semi", salts).select(*stop_times_raw.columns)
 
 
 def clipped_trips(trips_raw: DataFrame, kept_calls: DataFrame) -> DataFrame:

@@ -74,7 +74,12 @@ def trip_services(trips: DataFrame, calendar: DataFrame, routes: DataFrame) -> D
     """Trips with their service's weekly rate and their route's category.
 
     Inner joins: trips whose service has no active date, or whose route is
-    unknown, drop out; repeated keys multiply rows.
+    unknown, drop out; repeated keys multiply rows.  The per-service and
+    per-route tables are small, so adaptive execution broadcasts them once
+    measured and a weekday service owning many trips is no hot key; should
+    they grow past the broadcast limit, adaptive skew-join splitting handles
+    the hot service (salting them measured about twice as slow here, for no
+    gain while they are broadcast).
     """
     return (
         trips.select("trip_id", "route_id", "service_id")

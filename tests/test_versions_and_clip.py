@@ -87,3 +87,16 @@ def test_bucketed_writes_replace_only_named_buckets(spark, tmp_path):
     assert sorted(r["value"] for r in store.read_buckets("b", [0, 3]).collect()) == ["v0", "v3"]
     # Untouched buckets still point at the first version's files.
     assert '"0": "' + first.split('"0": "')[1].split('"')[0] in store.current_version("b")
+
+
+def test_salted_join_equals_plain_join(spark):
+    from headway.operators.skew import salted_join
+
+    # One hot key holding most rows, a null key, and a repeated small-side key.
+    large = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), (None, 2), ("gone", 3)],
+                                  "k string, v int")
+    small = spark.createDataFrame([("hot", "a"), ("cold", "b"), ("cold", "c"), (None, "d")], "k string, w string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = salted_join(large, small, ["k"], how, salts=7)
+        want = large.join(small, ["k"], how)
+        _same(got.select(*want.columns), want)
