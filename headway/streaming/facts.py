@@ -73,12 +73,21 @@ def stream_departure_facts(spark: SparkSession, base: str) -> DataFrame:
     feed = read_feed(spark, base)
     calendar = svc.service_calendar(staging.active_service_dates(feed.calendar_dates))
     per_trip = svc.trip_services(staging.clean_trips(feed.trips), calendar, staging.classify_routes(feed.routes))
-    per_trip = store.write("trip_services", per_trip.select("trip_id", "route_id", "service_id",
-                                                            "route_category", "days_per_week"))
+    # Stored bucketed by trip_id: each micro-batch then shuffles only its own
+    # calls to meet the trips, instead of re-shuffling the whole trip table.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_trip = store.write_bucketed_table(
+        "trip_services",
+        per_trip.select("trip_id", "route_id", "service_id", "route_category", "days_per_week"),
+        ["trip_id"],
+        buckets,
+    )
     query = start_departure_facts(stream_table(spark, base, "stop_times"), per_trip, store, store.path("_checkpoint"))
     run_to_completion(query)
     if not store.exists("departure_facts"):
-        return facts_from_route_counts(
-            spark.createDataFrame([], per_trip.select(*svc.FACT_KEYS, "route_id").schema.add("calls", "long"))
+        empty = spark.createDataFrame(
+            [], "stop_id string, service_id string, route_category string, days_per_week double, "
+            "route_id string, calls long"
         )
+        return facts_from_route_counts(empty)
     return store.read("departure_facts").drop("bucket")

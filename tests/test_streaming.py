@@ -91,3 +91,22 @@ def test_stream_violations_quarantine_and_restart(spark, tmp_path):
     got = sorted(r["reason"] for r in spark.read.parquet(bad).collect())
     assert got == ["bad_time", "bad_time", "missing_stop", "missing_trip", "out_of_range"]
     assert [r["departure_seconds"] for r in spark.read.parquet(good).collect()] == [28800]
+
+
+def test_stream_facts_on_an_empty_call_table(spark, tmp_path):
+    from headway.sources.tables import FEED_TABLES
+
+    src = str(tmp_path / "src")
+    empty = {
+        "stops": "stop_id string, stop_name string, stop_lat string, stop_lon string, location_type string, parent_station string",
+        "stop_times": "trip_id string, stop_sequence string, stop_id string, departure_time string",
+        "trips": "trip_id string, route_id string, service_id string, trip_headsign string",
+        "routes": "route_id string, route_short_name string, route_long_name string, route_type string",
+        "calendar_dates": "service_id string, date string, exception_type string",
+    }
+    for name in FEED_TABLES:
+        spark.createDataFrame([], empty[name]).write.parquet(os.path.join(src, name))
+    got = sfacts.stream_departure_facts(spark, src)
+    assert got.count() == 0
+    assert got.columns == ["stop_id", "service_id", "route_category", "days_per_week",
+                           "departures_per_service_day", "distinct_routes", "departures_per_week"]
