@@ -100,3 +100,13 @@ def test_salted_join_equals_plain_join(spark):
         got = salted_join(large, small, ["k"], how, salts=7)
         want = large.join(small, ["k"], how)
         _same(got.select(*want.columns), want)
+
+
+def test_storage_root_comes_from_the_session(spark):
+    from headway.sources.store import storage_root
+
+    root = storage_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a = TableStore.for_job(spark, "job", scope="/data/a")
+    b = TableStore.for_job(spark, "job", scope="/data/b")
+    assert a.root.startswith(root) and a.root != b.root
