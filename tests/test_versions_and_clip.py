@@ -110,3 +110,20 @@ def test_storage_root_comes_from_the_session(spark):
     a = TableStore.for_job(spark, "job", scope="/data/a")
     b = TableStore.for_job(spark, "job", scope="/data/b")
     assert a.root.startswith(root) and a.root != b.root
+
+
+def test_clip_join_is_salted_when_not_broadcast(spark, tiny_dir):
+    from headway.operators.clip import clipped_stop_times
+    from headway.operators.staging import filter_bbox
+
+    feed = read_feed(spark, tiny_dir)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clipped = clipped_stop_times(feed.stop_times, filter_bbox(feed.stops))
+        plan = clipped._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(stop_id" in plan and "__salt" in plan
+        assert clipped.count() == feed.stop_times.join(filter_bbox(feed.stops).select("stop_id"), "stop_id",
+                                                        "left_semi").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
