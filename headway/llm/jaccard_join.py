@@ -258,12 +258,12 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare_block(sets: list[np.ndarray], part: np.ndarray) -> np.ndarray:
+def _compare_block(sets: list[np.ndarray], part: np.ndarray, within: bool) -> np.ndarray:
     size = np.array([len(x) for x in sets], np.float64)
     both = _shared(sets).astype(np.float64)
     linked = both >= SIMILARITY * (size[:, None] + size - both) - 1e-9
     np.fill_diagonal(linked, False)
-    if part.min() != part.max():  # two blocks: pairs within one are another task's
+    if not within:  # two blocks: pairs within either are compared elsewhere
         linked &= part[:, None] != part
     return linked
 
@@ -271,7 +271,7 @@ def _compare_block(sets: list[np.ndarray], part: np.ndarray) -> np.ndarray:
 def _exact(table: pa.Table) -> pa.Table:
     """Compare the full sets of each group and count the links."""
     table = table.sort_by([("root", "ascending"), ("pair", "ascending")])
-    root, pair, node, part, copies = (table[c].to_numpy() for c in ("root", "pair", "node", "part", "copies"))
+    root, pair, node, part, within, copies = (table[c].to_numpy() for c in ("root", "pair", "node", "part", "within", "copies"))
     packed = table["shingles"].combine_chunks() if table.num_rows else table["shingles"]
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(root) | np.diff(pair)) + 1, [len(root)]))
     out = [(np.empty(0, np.int64),) * 3]
@@ -279,7 +279,7 @@ def _exact(table: pa.Table) -> pa.Table:
         if end - start < 2:
             continue
         sets = [np.frombuffer(packed[i].as_buffer(), np.uint64) for i in range(start, end)]
-        at, links, first = linked_rows(_compare_block(sets, part[start:end]), copies[start:end])
+        at, links, first = linked_rows(_compare_block(sets, part[start:end], within[start]), copies[start:end])
         out.append((node[start + at], links, node[start + first]))
     return pa.table(dict(zip(("node", "links", "root"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
@@ -319,7 +319,8 @@ def link_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         .withColumn("pair", F.least("part", "other") * F.col("blocks") + F.greatest("part", "other"))
         # large groups have tasks of their own, small ones share them
         .withColumn("pack", F.when(F.col("blocks") > 1, F.xxhash64("root", "pair")).otherwise(F.pmod(F.xxhash64("root"), F.lit(packs))))
-        .select("pack", "root", "pair", "node", "part", "copies", "shingles")
+        .withColumn("within", F.col("pair") % (F.col("blocks") + 1) == 0)  # a block with itself
+        .select("pack", "root", "pair", "node", "part", "within", "copies", "shingles")
         .groupBy("pack").applyInArrow(_exact, "node long, links long, root long")
     )
     return link_report(described.select("id", "node"), classes, found, "id").withColumnRenamed("id", id_column)

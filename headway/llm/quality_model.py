@@ -23,6 +23,7 @@ from headway.llm.words import Slices, mix
 LEARN_ROWS = 8000
 PLACES = 1 << 18
 PASSES = 3
+LEAST_UPDATES = 10_000
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.3, 0.1
 
 _SPACE, _MARK, _WORD = 0, 1, 2
@@ -79,7 +80,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ]
     rows.sort(key=lambda row: row[0])
     leader = Leader()
-    for turn in range(PASSES):
+    for turn in range(max(PASSES, -(-LEAST_UPDATES // max(len(rows), LEAST_UPDATES // 20)))):
         for i in np.random.default_rng(turn).permutation(len(rows)):
             leader.learn(*rows[i][1], rows[i][2])
     yield pa.record_batch([pa.array([leader.weights().astype(np.float32).tobytes()])], names=["weights"])

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from headway.llm.common import labelled_sample
 
 LEARN_ROWS = 8000
-LEAST_CONTEXTS = 12
+LEAST_CONTEXTS = 4
+CHANCE = 1e-5
 LEAST_RATIO = 25
-STEMS = (4, 5)
+STEMS = (4, 5, 6, 7)
 
 WORDS = {
     "insult": "idiot idiots moron morons scum stupid loser losers pathetic worthless trash clown disgusting dumbass imbecile arschloch dummkopf idiota imbécil connard salope débile",
@@ -157,6 +158,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and word beginnings that mark toxic texts, from one bounded sample."""
     contexts: dict[str, set] = defaultdict(set)
     uses: tuple[Counter, Counter] = Counter(), Counter()
+    length = [0, 0]
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
             words = ["", *_WORD.findall(text.as_py().lower()), ""]
@@ -167,13 +169,18 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if label:
                         contexts[entry].add(hash((before, word, after)))
             uses[label].update(seen)
+            length[label] += len(words)
+    # as many contexts as other words, toxic or not, would hardly have in toxic texts alone
+    share = min(max(length[1] / max(sum(length), 1), 0.01), 0.99)
+    least = max(LEAST_CONTEXTS, math.log(CHANCE) / math.log(share))
     learned = [
         entry for entry, places in contexts.items()
-        if len(places) >= max(LEAST_CONTEXTS, uses[1][entry] / 2) and uses[1][entry] >= LEAST_RATIO * uses[0][entry] and uses[1][entry] > 2
+        if len(places) >= max(least, uses[1][entry] / 2) and uses[1][entry] >= LEAST_RATIO * uses[0][entry] and uses[1][entry] > 2
     ]
-    # "mean*" says too much if all that it stands for begins with "meani"
-    narrow = {entry[: STEMS[0]] + "*" for entry in learned if len(entry) == STEMS[1] + 1 and entry[-1] == "*"
-              and len(contexts[entry]) > 0.9 * len(contexts[entry[: STEMS[0]] + "*"])}
+    # "mean*" says too much if nearly all that it stands for begins with "meani"
+    stems = [entry for entry in learned if entry[-1] == "*"]
+    narrow = {short for long in stems for n in STEMS if n < len(long) - 1
+              and (short := long[:n] + "*") in contexts and len(contexts[long]) > 0.9 * len(contexts[short])}
     yield pa.record_batch([pa.array(sorted(set(learned) - narrow), pa.string())], names=["entry"])
 
 

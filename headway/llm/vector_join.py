@@ -93,7 +93,7 @@ def _compare(similarity: float) -> Callable:
         size = np.array([len(x) for x in table["vector"]])
         units = _matrix(table["vector"], size.max())
         linked = np.zeros((len(node), len(node)), bool)
-        left, right = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if side.any() else (np.arange(len(side)),) * 2
+        left, right = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if not table["within"][0].as_py() else (np.arange(len(side)),) * 2
         for i in range(0, len(left), 256):
             rows = left[i : i + 256]
             linked[np.ix_(rows, right)] = (units[rows] @ units[right].T >= similarity) & (size[rows, None] == size[right])
@@ -170,7 +170,7 @@ def _join(classes: DataFrame, sample: pa.Table, length: int, similarity: float)
     return (
         both.select(
             F.when(swap, there).otherwise(here).alias("left"), F.when(swap, here).otherwise(there).alias("right"),
-            swap.cast("int").alias("side"), "node", "copies", "vector",
+            swap.cast("int").alias("side"), (same & (F.col("block") == F.col("other"))).alias("within"), "node", "copies", "vector",
         )
         .groupBy("left", "right").applyInArrow(_compare(similarity), "node long, links long, root long")
     )
