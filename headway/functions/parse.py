@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
 
 def _strict(parsed: Column, raw: Column, what: str) -> Column:
     """Return ``parsed``, raising when ``raw`` is present but did not parse."""
@@ -25,9 +27,17 @@ def strict_int(raw: Column, what: str = "integer") -> Column:
     return _strict(raw.try_cast("int"), raw, what)
 
 
+def decimal_or_null(raw: Column) -> Column:
+    """Read plain decimal text as a double; null for anything else.
+
+    A bare cast would also accept ``52.3d``, ``NaN`` and ``Infinity``.
+    """
+    return F.when(raw.rlike(DECIMAL), raw.try_cast("double"))
+
+
 def strict_double(raw: Column, what: str = "number") -> Column:
     """Read text as a double; null stays null, anything else fails."""
-    return _strict(raw.try_cast("double"), raw, what)
+    return _strict(decimal_or_null(raw), raw, what)
 
 
 def strict_gtfs_date(raw: Column, what: str = "yyyyMMdd date") -> Column:
@@ -48,7 +58,7 @@ def _clock_seconds(raw: Column) -> Column:
     built per row, and so the parsed value is one shared subexpression.
     """
     colons = F.length(raw) - F.length(F.replace(raw, F.lit(":"), F.lit("")))
-    h = F.substring_index(raw, ":", 1).try_cast("int")
+    h = F.substring_index(raw, ":", 1).try_cast("int").cast("bigint")  # 3600h may pass 32 bits
     m = F.substring_index(F.substring_index(raw, ":", 2), ":", -1).try_cast("int")
     s = F.substring_index(raw, ":", -1).try_cast("int")
     return F.when(colons == 2, h * 3600 + m * 60 + s)
@@ -61,9 +71,9 @@ def service_seconds(raw: Column, what: str = "departure_time") -> Column:
     a night trip stays on the service day it belongs to.  A value that is not
     exactly three colon-separated integers fails the job; null stays null.
     """
-    return _strict(_clock_seconds(raw), raw, what).cast("int")
+    return _strict(_clock_seconds(raw).try_cast("int"), raw, what)
 
 
 def service_seconds_or_null(raw: Column) -> Column:
-    """Like :func:`service_seconds` but null for unreadable text (for checks)."""
-    return _clock_seconds(raw).cast("int")
+    """Like :func:`service_seconds` but a bigint, and null for unreadable text (for checks)."""
+    return _clock_seconds(raw)

@@ -94,11 +94,11 @@ def departure_events(
     """One row per timed call joined to its trip, service rate and route.
 
     Stops are not joined: calls at unknown or non-boarding stops stay.  The
-    per-trip side (one row per trip, a fraction of the calls) is the hash
-    side of a shuffled hash join, so the call table is partitioned by trip
-    but never sorted; each task holds only its share of the trips.
+    join with the per-trip side is a merge join, whose sorts spill to disk:
+    sizes estimated before the run are too rough here to let the planner
+    broadcast either side or hash it in memory.
     """
-    per_trip = trip_services(trips, calendar, routes).hint("shuffle_hash")
+    per_trip = trip_services(trips, calendar, routes).hint("merge")
     return stop_times.select("trip_id", "stop_id", "departure_seconds").join(
         per_trip, "trip_id", "inner"
     ).select(
@@ -251,7 +251,7 @@ def approx_distinct_routes_per_stop(events: DataFrame, rsd: float = 0.01) -> Dat
     distinct; ``rsd`` is the sketch's relative standard deviation.
     """
     return events.groupBy("stop_id").agg(
-        F.approx_count_distinct("route_id", rsd).cast("double").alias("routes_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("route_id", F.lit(14))), F.lit(0)).cast("double").alias("routes_estimate")
     )
 
 

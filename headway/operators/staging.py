@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.parse import (
+    decimal_or_null,
     is_blank,
     service_seconds,
     strict_double,
@@ -66,7 +67,9 @@ def clean_stop_times(stop_times_raw: DataFrame) -> DataFrame:
 
     Untimed calls (null or blank departure_time) are skipped; every timed call
     counts as a departure, a trip's last stop included.  Hours past 24 are
-    kept, so ``24:40:00`` is 88,800.  Repeated rows stay repeated.
+    kept, so ``24:40:00`` is 88,800.  Repeated rows stay repeated.  The filter
+    on the parsed seconds lets none through, but it makes an unreadable time
+    fail every job over these calls, also those that only count them.
     """
     return timed_calls_raw(stop_times_raw).select(
         F.col("trip_id"),
@@ -74,7 +77,7 @@ def clean_stop_times(stop_times_raw: DataFrame) -> DataFrame:
         strict_int(F.col("stop_sequence"), "stop_sequence").alias("stop_sequence"),
         F.col("departure_time").alias("departure_time_raw"),
         service_seconds(F.col("departure_time")).alias("departure_seconds"),
-    )
+    ).filter(F.col("departure_seconds").isNotNull())
 
 
 def clean_trips(trips_raw: DataFrame) -> DataFrame:
@@ -128,8 +131,8 @@ def inside_bbox(lat_text: Column, lon_text: Column, bbox: dict[str, float] | Non
     Null or unreadable coordinates are outside, without error.
     """
     bbox = DEFAULT_BBOX if bbox is None else bbox
-    lat = lat_text.try_cast("double")
-    lon = lon_text.try_cast("double")
+    lat = decimal_or_null(lat_text)
+    lon = decimal_or_null(lon_text)
     return F.coalesce(
         lat.between(bbox["lat_min"], bbox["lat_max"]) & lon.between(bbox["lon_min"], bbox["lon_max"]),
         F.lit(False),

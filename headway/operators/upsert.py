@@ -43,11 +43,13 @@ def upsert_buckets(
 ) -> tuple[DataFrame, list[int]]:
     """Replace the groups in ``updated`` within the stored bucketed table ``name``.
 
-    Only the buckets the update touches are read and rewritten.  Returns the
+    Only the buckets the update touches are read and rewritten.  ``buckets``
+    sets the number of buckets of a new table; a stored one keeps its own.  Returns the
     touched buckets' new rows and the bucket numbers.
     """
+    buckets = store.bucket_count(name, buckets)
     updated = updated.withColumn("bucket", bucket_of(bucket_keys, buckets))
     touched = [r["bucket"] for r in updated.select("bucket").distinct().collect()]  # at most ``buckets`` values
     old = store.read_buckets(name, touched) if store.exists(name) else None
     merged = upsert_groups(old, updated, keys)
-    return store.write_buckets(name, merged, "bucket", touched), touched
+    return store.write_buckets(name, merged, "bucket", touched, buckets), touched

@@ -1,17 +1,19 @@
 """Full rebuild: raw feed and boundaries to tested weekly service levels.
 
-Models are built in dependency order and each is written to the table store
-before anything reads it, so every later step (and the data tests) reads a
-stored table instead of recomputing its plan.  After each model is written
-its data tests run; when one fails, the models that depend on it are not
-written, and the build report says why.  Every model must also be non-empty,
-because the generic tests pass on an empty table.  Re-running the build
+Models are built in dependency order; intermediate and mart models are stored
+as new tables before anything reads them, so every later step (and the data
+tests) reads a stored table instead of recomputing its plan.  All models are
+built and all tests run, whatever fails.  Then each table is published under
+its own name, unless a model that it depends on failed a test: its earlier
+version then stays, and the build report says why.  Every model must also be
+non-empty, because the generic tests pass on an empty table.  Re-running the build
 writes identical new versions of every table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,10 +132,10 @@ def _model_steps(feed: Feed, zones_raw: DataFrame, cell_size: float):
     return steps
 
 
-def _make(store: TableStore, name: str, df: DataFrame, buckets: int | None = None) -> DataFrame:
+def _make(store: TableStore, name: str, df: DataFrame, buckets: int | None = None, prefix: str = "") -> DataFrame:
     if buckets and name in CO_LOCATED:
         return store.write_bucketed_table(name, df, ["trip_id"], buckets)
-    return store.write(name, df) if name in STORED else df
+    return store.write(prefix + name, df) if name in STORED else df
 
 
 def default_buckets(spark) -> int:
@@ -170,48 +172,39 @@ def build(
     cell_size: float = geo.DEFAULT_CELL_SIZE,
     buckets: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Rebuild all models with their tests; returns the stored tables that were built.
+    """Rebuild and test all models, publish those that no failure holds back; returns all models.
 
     Writes ``test_results`` (one row per declared rule plus a non-empty check
-    per model, with ``status`` 'pass', 'fail' or 'skipped') and
-    ``build_report`` (one row per model: 'built' or 'skipped' and why).
+    per model, with ``status`` 'pass' or 'fail') and ``build_report`` (one row
+    per model: 'published', 'held back' and why, or 'built' for staging).
     """
     tables: dict[str, DataFrame] = {}
-    blocked: dict[str, str] = {}
-    results: list[DataFrame] = []
-    report: list[tuple[str, str, str | None]] = []
-    spark = feed.stops.sparkSession
+    inputs_of: dict[str, tuple[str, ...]] = {}
     for name, inputs, make in _model_steps(feed, zones_raw, cell_size):
-        missing = [i for i in inputs if i in blocked or i not in tables]
-        if missing:
-            blocked[name] = f"depends on {', '.join(missing)}"
-            report.append((name, "skipped", blocked[name]))
-            continue
-        tables[name] = _make(store, name, make(tables), buckets)
-        rules = [r for r in DATA_TESTS if r.table == name and all(
-            dep in tables for dep in (r.params.get("to"), r.params.get("parent")) if dep
-        )]
-        not_empty = tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.lit("*").alias("column_name"),
-            F.lit("not_empty").alias("check_name"),
+        inputs_of[name] = inputs
+        tables[name] = _make(store, name, make(tables), buckets, prefix="new_")
+    empty = [
+        df.agg(
+            F.lit(name).alias("table_name"), F.lit("*").alias("column_name"), F.lit("not_empty").alias("check_name"),
             (F.count(F.lit(1)) == 0).cast("long").alias("failures"),
         ).withColumn("passed", F.col("failures") == 0)
-        outcome = not_empty if not rules else run_tests(tables, rules).unionByName(not_empty)
-        stored = store.write(f"test_results_{name}", outcome)
-        failed = [r["column_name"] + ":" + r["check_name"] for r in stored.filter(~F.col("passed")).collect()]
-        results.append(stored)
-        if failed:
-            blocked[name] = "failed tests " + ", ".join(sorted(failed))
-        report.append((name, "built", blocked.get(name)))
-    all_results = results[0]
-    for r in results[1:]:
-        all_results = all_results.unionByName(r)
-    store.write("test_results", all_results)
-    store.write(
-        "build_report",
-        spark.createDataFrame(report, "model string, status string, reason string"),
-    )
+        for name, df in tables.items()
+    ]
+    outcome = reduce(DataFrame.unionByName, empty, run_tests(tables))
+    stored = store.write("test_results", outcome.withColumn("status", F.when(F.col("passed"), "pass").otherwise("fail")))
+    failed: dict[str, list[str]] = {}
+    for row in stored.filter(~F.col("passed")).collect():
+        failed.setdefault(row["table_name"], []).append(f"{row['column_name']}:{row['check_name']}")
+    reasons: dict[str, str] = {}
+    for name, inputs in inputs_of.items():
+        causes = [f"{i} failed {', '.join(sorted(failed[i]))}" for i in inputs if i in failed]
+        causes += [f"{i} is held back" for i in inputs if i in reasons]
+        if causes:
+            reasons[name] = "; ".join(causes)
+        elif name in STORED:
+            store.write(name, tables[name])
+    report = [(name, "held back" if name in reasons else "published" if name in STORED else "built", reasons.get(name)) for name in tables]
+    store.write("build_report", feed.stops.sparkSession.createDataFrame(report, "model string, status string, reason string"))
     return tables
 
 
@@ -220,16 +213,7 @@ def build_service_levels(spark: SparkSession, base: str) -> DataFrame:
     store = TableStore.for_job(spark, "build_service_levels", scope=base)
     feed = read_feed(spark, base)
     tables = build(feed, read_zones(spark, base), store)
-    if "mart_service_level_by_stop" in tables:
-        return tables["mart_service_level_by_stop"]
-    return svc.service_level_by_stop(
-        svc.departure_facts(
-            svc.departure_events(
-                tables["stg_stop_times"], tables["stg_trips"], tables["stg_calendar"], tables["stg_routes"]
-            )
-        ),
-        tables["stg_stops"],
-    )
+    return tables["mart_service_level_by_stop"]
 
 
 def run_data_tests(spark: SparkSession, base: str) -> DataFrame:

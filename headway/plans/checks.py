@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.parse import is_blank, service_seconds_or_null
+from headway.functions.parse import DECIMAL, is_blank, service_seconds_or_null
 from headway.functions.rates import exact_weekly_sum
 from headway.operators import quality as q
 from headway.operators import staging
@@ -181,13 +181,12 @@ def stop_total_rollup_check(spark: SparkSession, base: str) -> DataFrame:
 
 STOP_TOTAL_ROLLUP_CHECK_SQL = f"""
 WITH {BY_STOP},
-c AS (SELECT 1 AS grain_key, CAST(sum(CAST(round(departures_per_week * 100) AS BIGINT)) AS DOUBLE) / 100 AS child_total
-      FROM by_stop GROUP BY 1),
-p AS (SELECT 1 AS grain_key, CAST(sum(CAST(round(departures_per_week * 100) AS BIGINT)) AS DOUBLE) / 100 AS parent_total
-      FROM facts GROUP BY 1)
-SELECT CAST(coalesce(c.grain_key, p.grain_key) AS INTEGER) AS grain_key, c.child_total, p.parent_total
-FROM c FULL OUTER JOIN p ON c.grain_key = p.grain_key
-WHERE abs(coalesce(c.child_total, 0) - coalesce(p.parent_total, 0)) > 0.001
+hundredths AS (
+    SELECT (SELECT coalesce(sum(round(100 * departures_per_week)), 0) FROM by_stop) AS stops,
+           (SELECT coalesce(sum(round(100 * departures_per_week)), 0) FROM facts) AS events
+)
+SELECT 1 AS grain_key, stops / 100 AS child_total, events / 100 AS parent_total
+FROM hundredths WHERE stops <> events
 """
 
 
@@ -204,17 +203,16 @@ def staging_cast_failures(spark: SparkSession, base: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n_records")
         )
 
-    decimal = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
     integer = r"^[+-]?[0-9]+$"
 
     def fits_int(c):
         return c.rlike(integer) & c.try_cast("int").isNotNull()
 
     def is_decimal(c):
-        return c.rlike(decimal)
+        return c.rlike(DECIMAL)
 
     def is_time(c):
-        return service_seconds_or_null(c).isNotNull() & c.rlike(r"^[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+$")
+        return service_seconds_or_null(c).try_cast("int").isNotNull() & c.rlike(r"^[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+$")
 
     def is_date(c):
         return c.rlike("^[0-9]{8}$") & F.try_to_date(c, "yyyyMMdd").isNotNull()

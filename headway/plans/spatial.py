@@ -3,11 +3,10 @@ assignment, and service levels per neighbourhood, district and municipality."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.parse import decimal_or_null
 from headway.functions.rates import exact_weekly_sum
 from headway.functions.rd import RD_NEW
 from headway.operators import geo, staging
@@ -18,7 +17,7 @@ from headway.plans.models import Models
 from headway.plans.sql_parts import STG_STOPS, rd_sql
 from headway.sources.geopackage import scan_boundary_layer
 from headway.sources.store import TableStore
-from headway.sources.tables import read_feed, read_table, read_zones
+from headway.sources.tables import path_exists, read_feed, read_table, read_zones
 
 ZONE_WITH_POPULATION = (*svc.ZONE_KEYS, "aantal_inwoners")
 
@@ -66,8 +65,8 @@ def points_in_zones(spark: SparkSession, base: str) -> DataFrame:
     stops = read_feed(spark, base).stops
     points = stops.select(
         "stop_id",
-        F.col("stop_lon").try_cast("double").alias("lon"),
-        F.col("stop_lat").try_cast("double").alias("lat"),
+        decimal_or_null(F.col("stop_lon")).alias("lon"),
+        decimal_or_null(F.col("stop_lat")).alias("lat"),
     )
     points = geo.reproject_points(points, "lon", "lat").select("stop_id", "x", "y")
     zones = geo.decode_boundaries(
@@ -139,7 +138,7 @@ def approx_stops_per_zone(spark: SparkSession, base: str) -> DataFrame:
     m = _models(spark, base)
     values = svc.zone_stop_values(m.by_stop, m.stop_zone, svc.ZONE_KEYS)
     return values.groupBy(*svc.ZONE_KEYS).agg(
-        F.approx_count_distinct("stop_id", 0.01).cast("double").alias("stops_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("stop_id", F.lit(14))), F.lit(0)).cast("double").alias("stops_estimate"),
         exact_weekly_sum(F.col("departures_per_week")).alias("departures_per_week"),
     )
 
@@ -233,7 +232,7 @@ def raw_boundaries(spark: SparkSession, base: str, layer: str = "buurten") -> Da
     """
     kept = [*svc.ZONE_KEYS, "aantal_inwoners"]
     gpkg = f"{base.rstrip('/')}/zones.gpkg"
-    if os.path.exists(gpkg):
+    if path_exists(spark, gpkg):
         raw = scan_boundary_layer(spark, gpkg, layer, kept)
         return raw.select(*svc.ZONE_KEYS, F.col("aantal_inwoners").cast("int"), "geometry")
     return read_zones(spark, base).select(*kept, "geometry")

@@ -73,6 +73,8 @@ def merge_service_levels(
     ``<table>_merge_log``.
     """
     columns = list(current.columns)
+    current = store.write(f"{table}_incoming", current)  # computed once, read for keys and for rows
+    buckets = store.bucket_count(table, buckets)
     old = store.read(table).select(*columns) if store.exists(table) else current.limit(0)
     changes = store.write(f"{table}_changes", changed_keys(old, current, key, columns))
     summary = changes.groupBy().agg(
@@ -90,7 +92,7 @@ def merge_service_levels(
     kept = old_part.join(keys, _key_eq(old_part, keys, key), "left_anti")
     replaced = current.join(keys, _key_eq(current, keys, key), "left_semi")
     rows = kept.unionByName(replaced.select(*columns)).withColumn("bucket", bucket_of([key], buckets))
-    store.write_buckets(table, rows, "bucket", touched)
+    store.write_buckets(table, rows, "bucket", touched, buckets)
     store.write(f"{table}_merge_log", summary)
     return store.read(table).select(*columns)
 
@@ -112,7 +114,12 @@ def feed_version(calendar_dates_raw: DataFrame) -> DataFrame:
 
 
 def snapshot(store: TableStore, table: str, current: DataFrame, version: DataFrame, key: str = "stop_id") -> DataFrame:
-    """Apply one feed version to the stored history of ``current``'s rows."""
+    """Apply one feed version to the stored history of ``current``'s rows.
+
+    A version without changes leaves the history as it is.  One that begins on
+    the same date as the last but differs is recorded as a reissue; one that
+    begins earlier than the last fails.
+    """
     columns = list(current.columns)
     v = version.first()
     label, start = v["feed_version"], v["valid_from"]
@@ -126,11 +133,16 @@ def snapshot(store: TableStore, table: str, current: DataFrame, version: DataFra
     if not store.exists(table):
         return store.write(table, new_rows)
     history = store.read(table)
-    if history.filter(F.col("feed_version") == F.lit(label)).limit(1).count() > 0:
-        return history
+    past = history.agg(F.max("valid_from").alias("latest"), F.count_distinct(F.when(F.col("valid_from") == F.lit(start), F.col("feed_version"))).alias("same")).first()
+    if start < past["latest"]:
+        raise ValueError(f"feed version {label} begins before the stored version of {past['latest']}: apply feeds in order")
     live = history.filter(F.col("is_current"))
     closed = history.filter(~F.col("is_current"))
-    changes = changed_keys(live.select(*columns), current, key, columns).select(key)
+    changes = store.write(f"{table}_changes", changed_keys(live.select(*columns), current, key, columns).select(key))
+    if changes.isEmpty():
+        return history
+    if past["same"]:  # reissued with the same first date: a version of its own, replacing what it changes
+        new_rows = new_rows.withColumn("feed_version", F.lit(f"{label}.{past['same'] + 1}"))
     touched_live = live.join(changes, _key_eq(live, changes, key), "left_semi")
     untouched_live = live.join(changes, _key_eq(live, changes, key), "left_anti")
     ended = touched_live.withColumns({"valid_to": F.lit(start).cast("date"), "is_current": F.lit(False)})

@@ -4,8 +4,7 @@ Each table is a folder.  A write puts the complete table into a fresh
 version folder, and only then records a numbered commit marker naming it.
 Readers take the highest commit, so a reader never sees a half-written
 table, a job stopped part-way leaves the previous version in force, and a
-rerun produces an identical new version.  Nothing is ever deleted or
-renamed: replacing a table is adding a version.  A *tombstone* commit marks
+rerun produces an identical new version.  Nothing is ever deleted: replacing a table is adding a version.  A *tombstone* commit marks
 a table as absent (for example when its input file was missing), so no stale
 table is read under its name.
 
@@ -97,10 +96,17 @@ class TableStore:
         out = []
         for status in self._fs.listStatus(path):
             base = status.getPath().getName()
-            if base.isdigit():
+            # an empty marker is what a stop during a commit can leave behind
+            if base.isdigit() and status.getLen() > 0:
                 out.append(int(base))
         return sorted(out)
 
+    def _next(self, name: str) -> int:
+        """The number of the next commit: past all markers, empty ones too."""
+        path = self._Path(f"{self._table(name)}/_commits")
+        names = [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+        return max((int(n) for n in names if n.isdigit()), default=0) + 1
+
     def _read_marker(self, name: str, seq: int) -> str:
         stream = self._fs.open(self._Path(f"{self._table(name)}/_commits/{seq:08d}"))
         try:
@@ -112,12 +118,16 @@ class TableStore:
             stream.close()
 
     def _commit(self, name: str, value: str) -> None:
-        seq = (self._commits(name) or [0])[-1] + 1
-        out = self._fs.create(self._Path(f"{self._table(name)}/_commits/{seq:08d}"), False)
+        seq = self._next(name)
+        draft = self._Path(f"{self._table(name)}/_commits/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(value.encode("utf-8")))
         finally:
             out.close()
+        # only a complete marker gets a number
+        if not self._fs.rename(draft, self._Path(f"{self._table(name)}/_commits/{seq:08d}")):
+            raise RuntimeError(f"another job has committed version {seq} of table {name!r}")
 
     def _marker(self, name: str) -> str | None:
         commits = self._commits(name)
@@ -140,7 +150,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` in full as the table's new version and return it read back."""
-        seq = (self._commits(name) or [0])[-1] + 1
+        seq = self._next(name)
         folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -157,7 +167,7 @@ class TableStore:
         aggregations on ``keys`` between tables bucketed alike need no
         shuffle.  Readers in later sessions see a plain version folder.
         """
-        seq = (self._commits(name) or [0])[-1] + 1
+        seq = self._next(name)
         token = uuid.uuid4().hex[:12]
         folder = f"v{seq:08d}-{token}"
         scope = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
@@ -202,16 +212,23 @@ class TableStore:
             return self.spark.createDataFrame([], struct)
         return self.spark.read.schema(struct).parquet(*paths)
 
-    def write_buckets(self, name: str, df: DataFrame, bucket: str, buckets) -> DataFrame:
+    def bucket_count(self, name: str, wanted: int) -> int:
+        """How many buckets the stored table has; ``wanted`` if it is new."""
+        return (self._manifest(name) or {}).get("count", wanted)
+
+    def write_buckets(self, name: str, df: DataFrame, bucket: str, buckets, count: int) -> DataFrame:
         """Replace ``buckets`` of table ``name`` by the rows of ``df`` (all within them).
 
-        ``bucket`` is the column holding each row's bucket number.  Buckets
+        ``bucket`` is the column holding each row's bucket number, out of
+        ``count``; a stored table keeps its count.  Buckets
         named but without rows become empty.  Returns the replaced buckets
         read back.
         """
         buckets = sorted({int(b) for b in buckets})
-        manifest = self._manifest(name) or {"schema": None, "buckets": {}}
-        seq = (self._commits(name) or [0])[-1] + 1
+        manifest = self._manifest(name) or {"schema": None, "buckets": {}, "count": count}
+        if manifest["count"] != count:
+            raise ValueError(f"table {name!r} has {manifest['count']} buckets, not {count}")
+        seq = self._next(name)
         folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
         # One task writes each bucket, so a bucket is one file, not one per task.
         (df.withColumn(_BUCKET_DIR, F.col(bucket)).repartition(F.col(_BUCKET_DIR)).write.mode("errorifexists")

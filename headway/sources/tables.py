@@ -7,7 +7,6 @@ GTFS text files (``<name>.txt``); either way every timetable column is text.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +31,28 @@ class Feed:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _on_filesystem(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem that Spark reads."""
+    fs, hpath = _on_filesystem(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder, on any filesystem that Spark reads."""
+    fs, hpath = _on_filesystem(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> tuple[str, str] | None:
     """Locate table ``name`` under ``base``: ``(path, format)`` or None if absent."""
     for suffix, fmt in ((".parquet", "parquet"), (".txt", "csv"), ("", "parquet")):
         path = f"{base.rstrip('/')}/{name}{suffix}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             return path, fmt
     return None
 

@@ -54,9 +54,10 @@ def start_departure_facts(
     counts = events.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("calls"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged, touched = upsert_buckets(store, "route_counts", batch, ROUTE_KEYS, svc.FACT_KEYS, buckets)
-        facts = facts_from_route_counts(merged).withColumn("bucket", bucket_of(svc.FACT_KEYS, buckets))
-        store.write_buckets("departure_facts", facts, "bucket", touched)
+        count = store.bucket_count("route_counts", buckets)
+        merged, touched = upsert_buckets(store, "route_counts", batch, ROUTE_KEYS, svc.FACT_KEYS, count)
+        facts = facts_from_route_counts(merged).withColumn("bucket", bucket_of(svc.FACT_KEYS, count))
+        store.write_buckets("departure_facts", facts, "bucket", touched, count)
 
     return (
         counts.writeStream.outputMode("update")

@@ -96,7 +96,8 @@ def test_all_36_rules_pass(sample):
     assert declared.count() == 36
     assert results.filter(~F.col("passed")).count() == 0
     report = {r["model"]: r["status"] for r in sample["store"].read("build_report").collect()}
-    assert set(report.values()) == {"built"}
+    assert {name for name, status in report.items() if status == "published"} == set(build.STORED)
+    assert "held back" not in report.values()
 
 
 def test_reconciliation_passes(sample):
@@ -124,12 +125,17 @@ def test_failing_test_blocks_dependents(spark, sample, tmp_path):
     doubled = Feed(**{**feed.tables(), "stops": feed.stops.unionByName(feed.stops.limit(1))})
     store = TableStore(spark, str(tmp_path / "blocked"))
     zones = store.write("raw_zones", geo.square_zones(spark.createDataFrame(sample_feed.zone_centres())))
+    store.write("mart_service_level_by_stop", earlier := spark.range(3))
     tables = build.build(doubled, zones, store)
+    results = store.read("test_results").filter(F.col("check_name") != "not_empty")
+    assert results.count() == 36 and results.filter("status = 'fail'").count() > 0
     report = {r["model"]: (r["status"], r["reason"]) for r in store.read("build_report").collect()}
-    assert report["stg_stops"][0] == "built" and "stop_id:unique" in report["stg_stops"][1]
-    assert report["int_stop_buurt"][0] == "skipped"
-    assert report["mart_service_level_by_stop"][0] == "skipped"
-    assert "mart_service_level_by_stop" not in tables
+    assert report["stg_stops"] == ("built", None)
+    assert report["int_stop_buurt"][0] == "held back" and "stop_id:unique" in report["int_stop_buurt"][1]
+    assert report["mart_service_level_by_stop"][0] == "held back"
+    assert report["fct_departures"] == ("published", None)
+    assert tables["mart_service_level_by_stop"].count() == 13  # built all the same
+    assert store.read("mart_service_level_by_stop").count() == earlier.count()
 
 
 def test_missing_input_is_reported(spark, tmp_path):
@@ -151,6 +157,6 @@ def test_co_located_build_matches_and_skips_the_call_shuffle(spark, sample, tmp_
     events = svc.departure_events(tables["stg_stop_times"], tables["stg_trips"], tables["stg_calendar"],
                                   tables["stg_routes"])
     plan = events._jdf.queryExecution().executedPlan().toString()
-    join = plan[plan.index("ShuffledHashJoin"):]
+    join = plan[plan.index("SortMergeJoin"):]
     assert "Bucketed: true" in join
     assert "hashpartitioning(trip_id" not in plan

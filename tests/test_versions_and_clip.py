@@ -79,9 +79,9 @@ def test_store_versions_and_tombstones(spark, tmp_path):
 def test_bucketed_writes_replace_only_named_buckets(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     rows = spark.createDataFrame([(b, f"v{b}") for b in range(4)], "bucket int, value string")
-    store.write_buckets("b", rows, "bucket", range(4))
+    store.write_buckets("b", rows, "bucket", range(4), 4)
     first = store.current_version("b")
-    store.write_buckets("b", spark.createDataFrame([(1, "new")], rows.schema), "bucket", [1, 2])
+    store.write_buckets("b", spark.createDataFrame([(1, "new")], rows.schema), "bucket", [1, 2], 4)
     got = sorted((r["bucket"], r["value"]) for r in store.read("b").collect())
     assert got == [(0, "v0"), (1, "new"), (3, "v3")]
     assert sorted(r["value"] for r in store.read_buckets("b", [0, 3]).collect()) == ["v0", "v3"]
