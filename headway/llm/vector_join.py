@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,10 @@ BLOCK_ROWS = 2048
 
 def _matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
     """Unit vectors of the rows, padded with zeros to ``length``."""
-    rows = column.to_pylist()
-    out = np.zeros((len(rows), length))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    sizes = pc.list_value_length(column).to_numpy()
+    out = np.zeros((len(sizes), length))
+    out[np.arange(length) < sizes[:, None]] = column.flatten().to_numpy()
     out /= np.abs(out).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
@@ -90,17 +91,26 @@ def near_intervals(low: np.ndarray, high: np.ndarray, distance: float) -> list[t
 def _compare(similarity: float) -> Callable:
     def compare(table: pa.Table) -> pa.Table:
         node, side, copies = (table[c].to_numpy() for c in ("node", "side", "copies"))
-        size = np.array([len(x) for x in table["vector"]])
+        size = pc.list_value_length(table["vector"]).to_numpy()
         units = _matrix(table["vector"], size.max())
-        linked = np.zeros((len(node), len(node)), bool)
-        left, right = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if not table["within"][0].as_py() else (np.arange(len(side)),) * 2
-        for i in range(0, len(left), 256):
-            rows = left[i : i + 256]
-            linked[np.ix_(rows, right)] = (units[rows] @ units[right].T >= similarity) & (size[rows, None] == size[right])
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        at, links, root = linked_rows(linked, copies)
-        return pa.table({"node": node[at], "links": links, "root": node[root]})
+        within = table["within"][0].as_py()
+        left, right = (np.arange(len(side)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
+        close = [np.empty((0, 2), np.int64)]
+        for i in range(0, len(left), 512):
+            rows = left[i : i + 512]
+            near = units[rows] @ units[right].T >= similarity
+            if near.any():
+                a, b = np.nonzero(near)
+                close.append(np.stack((rows[a], right[b]), axis=1))
+        pairs = np.concatenate(close)
+        pairs = pairs[(size[pairs[:, 0]] == size[pairs[:, 1]]) & (pairs[:, 0] != pairs[:, 1])]
+        # only rows with a link, mostly few, need the square matrix
+        some, place = np.unique(pairs, return_inverse=True)
+        place = place.reshape(pairs.shape)
+        linked = np.zeros((len(some), len(some)), bool)
+        linked[place[:, 0], place[:, 1]] = linked[place[:, 1], place[:, 0]] = True
+        at, links, root = linked_rows(linked, copies[some])
+        return pa.table({"node": node[some[at]], "links": links, "root": node[some[root]]})
 
     return compare
 
