@@ -187,7 +187,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> list[str]:
     """Learn insults from at most ``rows`` labelled texts that aren't held out."""
     sample = labelled_sample(docs, labels, "toxic", rows)
-    return [row["entry"] for row in sample.coalesce(1).mapInArrow(_learn, "entry string").collect()]
+    return [row["entry"] for row in sample.repartition(1).mapInArrow(_learn, "entry string").collect()]
 
 
 def toxicity_of(text: Column, learned: list[str]) -> Column:
