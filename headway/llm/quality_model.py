@@ -89,7 +89,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> bytes:
     """Weights learned from at most ``rows`` labelled texts, half of either label, none held out."""
     sample = labelled_sample(docs, labels, "quality", rows)
-    return bytes(sample.coalesce(1).mapInArrow(_fit, "weights binary").first()["weights"])
+    return bytes(sample.repartition(1).mapInArrow(_fit, "weights binary").first()["weights"])
 
 
 def quality_of(text: Column, weights: bytes) -> Column:
