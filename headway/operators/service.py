@@ -283,3 +283,38 @@ def service_level_by_stop_and_hour(events: DataFrame) -> DataFrame:
         F.sum("calls").alias("departures_per_service_day"),
         from_hundredths(F.sum(weekly)).alias("departures_per_week"),
     )
+
+
+def headway_by_stop_route(events: DataFrame) -> DataFrame:
+    """Number of departure times and median gap between them, per stop, route and service.
+
+    Departures in the same second count once.  A group's set of times is
+    bounded by the seconds of a service day, so it is gathered in one
+    aggregation, whose map-side half removes repeats before the shuffle.
+    """
+    times = F.array_sort(F.collect_set("departure_seconds"))
+    n = F.size("times")
+    gaps = F.array_sort(F.zip_with(F.slice("times", 2, n), F.slice("times", 1, n - 1), lambda later, first: later - first))
+    low, high = F.floor((n - 2) / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+    grouped = events.groupBy("stop_id", "route_id", "service_id").agg(times.alias("times"))
+    return grouped.select(
+        "stop_id", "route_id", "service_id", n.cast("long").alias("departure_times"),
+        # the mean of the middle two gaps, which are one and the same if their number is odd
+        F.when(n > 1, (F.get(gaps, low) + F.get(gaps, high)) / 2.0).alias("median_headway_seconds"),
+    )
+
+
+def departures_by_stop_and_date(events: DataFrame, active_dates: DataFrame, stops: DataFrame) -> DataFrame:
+    """Departures of every boarding stop on every date, repeated calendar rows counting once.
+
+    Events are counted per stop and service before they meet the dates, so
+    neither a busy stop nor a weekday service multiplies single calls.
+    """
+    calls = events.groupBy("stop_id", "service_id").agg(F.count(F.lit(1)).alias("calls"))
+    dates = active_dates.where(F.col("service_date").isNotNull()).groupBy("service_id").agg(F.collect_set("service_date").alias("dates"))
+    return (
+        calls.join(stops.select("stop_id"), "stop_id", "left_semi")
+        .join(dates, "service_id")
+        .select(F.explode("dates").alias("service_date"), "stop_id", "calls")
+        .groupBy("service_date", "stop_id").agg(F.sum("calls").alias("departures"))
+    )

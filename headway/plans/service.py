@@ -277,3 +277,39 @@ SELECT stop_id, CAST(departure_seconds // 3600 AS INTEGER) AS service_hour,
        CAST(sum(CAST(round(days_per_week * 100) AS BIGINT)) AS DOUBLE) / 100 AS departures_per_week
 FROM events GROUP BY stop_id, departure_seconds // 3600
 """
+
+
+def headway_by_stop_route(spark: SparkSession, base: str) -> DataFrame:
+    """Median gap between departures per stop, route and service."""
+    return svc.headway_by_stop_route(_models(spark, base).events)
+
+
+HEADWAY_BY_STOP_ROUTE_SQL = f"""
+WITH {EVENTS},
+moments AS (SELECT DISTINCT stop_id, route_id, service_id, departure_seconds FROM events),
+waits AS (
+    SELECT *, departure_seconds - lag(departure_seconds) OVER (
+        PARTITION BY stop_id, route_id, service_id ORDER BY departure_seconds) AS wait
+    FROM moments
+)
+SELECT stop_id, route_id, service_id, CAST(count(*) AS BIGINT) AS departure_times,
+       CAST(median(wait) AS DOUBLE) AS median_headway_seconds
+FROM waits GROUP BY stop_id, route_id, service_id
+"""
+
+
+def departures_by_stop_and_date(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled departures per boarding stop and calendar date."""
+    m = _models(spark, base)
+    return svc.departures_by_stop_and_date(m.events, m.active_dates, m.stg_stops)
+
+
+DEPARTURES_BY_STOP_AND_DATE_SQL = f"""
+WITH {EVENTS},
+running AS (SELECT DISTINCT service_id, service_date FROM active WHERE service_date IS NOT NULL),
+calls_of AS (SELECT stop_id, service_id, count(*) AS n FROM events GROUP BY stop_id, service_id)
+SELECT service_date, stop_id, CAST(sum(n) AS BIGINT) AS departures
+FROM calls_of JOIN running USING (service_id)
+WHERE stop_id IN (SELECT stop_id FROM stops WHERE location_type IS NULL OR location_type IN ('', '0'))
+GROUP BY service_date, stop_id
+"""

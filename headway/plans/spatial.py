@@ -13,6 +13,7 @@ from headway.operators import geo, staging
 from headway.operators import quality as q
 from headway.operators import service as svc
 from headway.operators.audit import table_row_counts
+from headway.operators.walking import points_near
 from headway.plans.models import Models
 from headway.plans.sql_parts import STG_STOPS, rd_sql
 from headway.sources.geopackage import scan_boundary_layer
@@ -20,6 +21,7 @@ from headway.sources.store import TableStore
 from headway.sources.tables import path_exists, read_feed, read_table, read_zones
 
 ZONE_WITH_POPULATION = (*svc.ZONE_KEYS, "aantal_inwoners")
+WALKING_METRES = 400.0
 
 
 def _models(spark: SparkSession, base: str) -> Models:
@@ -125,6 +127,22 @@ def per_capita_service_by_neighbourhood(spark: SparkSession, base: str) -> DataF
     return svc.per_capita_service(by_zone)
 
 
+def walking_access_by_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
+    """Stops and weekly departures within 400 m of every populated neighbourhood, or in it."""
+    m = _models(spark, base)
+    zones = m.zones_raw.where((F.col("aantal_inwoners") >= 0) & F.col("geometry").isNotNull())
+    near = points_near(
+        geo.reproject_points(m.stg_stops), geo.decode_boundaries(zones.select("fid", "geometry")), WALKING_METRES, "stop_id", "fid"
+    )
+    weekly = near.join(svc.stop_totals(m.facts), "stop_id", "left").groupBy("fid").agg(
+        F.count(F.lit(1)).alias("stops_near"),
+        exact_weekly_sum(F.coalesce("departures_per_week", F.lit(0.0))).alias("departures_per_week"),
+    )
+    return zones.select("fid", "buurtcode", "buurtnaam", "aantal_inwoners").join(weekly, "fid", "left").fillna(
+        0, ["stops_near", "departures_per_week"]
+    )
+
+
 def zone_total_rollup_check(spark: SparkSession, base: str) -> DataFrame:
     """Weekly total over neighbourhoods against the total over stops."""
     m = _models(spark, base)
