@@ -61,6 +61,17 @@ def test_mix_covers_all_rows_and_is_repeatable(spark):
     assert shares["big"] < min(shares[f"s{i}"] for i in range(7))
 
 
+def test_tiny_source_does_not_shrink_the_mix(spark):
+    sizes = {"hot": 40_000, "tiny": 8} | {f"s{i}": 4_000 for i in range(20)}
+    rows = [(source, lang, n // 4 * (3 if lang == "en" else 1)) for source, n in sizes.items() for lang in ("en", "de")]
+    docs = spark.createDataFrame(rows, "source string, lang string, n int").selectExpr("source", "lang", "repeat('word', n) AS text")
+    cells = mixing.mix_probabilities(docs).join(docs, ["source", "lang"]).withColumn("tokens", F.length("text") / 4)
+    found = {row["source"]: row for row in cells.groupBy("source").agg(F.sum("tokens").alias("n"), F.sum(F.expr("tokens * probability")).alias("kept")).collect()}
+    assert sum(row["kept"] for row in found.values()) == pytest.approx(mixing.MIX_SIZE * sum(sizes.values()), rel=0.01)
+    assert found["tiny"]["kept"] == pytest.approx(8, rel=0.01)
+    assert found["hot"]["kept"] / found["s1"]["kept"] == pytest.approx(10**0.5, rel=0.02)
+
+
 def test_nothing_to_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixing.mix_documents(docs).count() == mixing.sample_documents(docs).count() == 0
