@@ -2,8 +2,8 @@
 
 A text is reduced to its words; a phrase of interest is found wherever its
 words stand in a row.  Around these phrases, several hundred signature rules
-name licences: each is a regular expression over the words, tried only if its
-keyword occurs.  Rules have a priority; a detection that lies within one of
+name licences: each is a regular expression over the words, tried only if a
+text holds plain words that every match of it must contain.  Rules have a priority; a detection that lies within one of
 higher priority (or the same priority and greater length) is suppressed, so
 "apache license version 2" doesn't also count as a bare mention.
 
@@ -24,110 +24,120 @@ from pyspark.sql import functions as F
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: label; keyword; name; short name; words of its web address.  All but the
-#: label are over lower-case words; name to address are regular expressions.
+#: label; name; short name; words of its web address.  All but the label are
+#: regular expressions over lower-case words.  Each of their alternatives begins
+#: with plain words, by which texts are searched first.
 LICENSES = """
-mit; mit; mit; mit; opensource org licenses mit
-mit-0; mit; mit no attribution; mit 0; opensource org licenses mit 0
-apache-1.1; apache; apache(?: software)? licen[sc]e(?: version)? 1 1; apache 1 1; apache org licenses license 1 1
-apache-2; apache; apache(?: software)? licen[sc]e(?: version)? v?2(?: 0)?; apache 2 0; apache org licenses license 2 0
-bsd-2-clause; bsd; (?:simplified bsd|bsd 2 clause|2 clause bsd); bsd 2 clause; opensource org licenses bsd 2 clause
-bsd-3-clause; bsd; (?:new bsd|modified bsd|bsd 3 clause|3 clause bsd); bsd 3 clause; opensource org licenses bsd 3 clause
-isc; isc; isc; isc; opensource org licenses isc
-zlib; zlib; zlib(?: libpng)?; zlib; opensource org licenses zlib
-boost-1.0; boost; boost software licen[sc]e(?: version 1 0)?; bsl 1 0; boost org license 1 0
-gpl-1; general; gnu general public licen[sc]e(?: version| v)? ?1(?: 0)?; gpl 1 0(?: only| or later)?; gnu org licenses gpl 1 0
-gpl-2; general; gnu general public licen[sc]e(?: version| v)? ?2(?: 0)?; gpl 2 0(?: only| or later)?; gnu org licenses(?: old licenses)? gpl 2 0
-gpl-3; general; gnu general public licen[sc]e(?: version| v)? ?3(?: 0)?; gpl 3 0(?: only| or later)?; gnu org licenses gpl 3 0
-lgpl-2.1; lesser; gnu lesser general public licen[sc]e(?: version| v)? ?2(?: 1)?; lgpl 2 1(?: only| or later)?; gnu org licenses(?: old licenses)? lgpl 2 1
-lgpl-3; lesser; gnu lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?; lgpl 3 0(?: only| or later)?; gnu org licenses lgpl 3 0
-agpl-3; affero; gnu affero general public licen[sc]e(?:(?: version| v)? ?3(?: 0)?)?; agpl 3 0(?: only| or later)?; gnu org licenses agpl 3 0
-gfdl-1.3; documentation; gnu free documentation licen[sc]e(?: version 1 [123])?; gfdl 1 [123]; gnu org licenses fdl
-mpl-1.1; mozilla; mozilla public licen[sc]e(?: version| v)? ?1 1; mpl 1 1; mozilla org mpl 1 1
-mpl-2; mozilla; mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?; mpl 2 0; mozilla org mpl 2 0
-epl-1; eclipse; eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?; epl 1 0; eclipse org legal epl v10
-epl-2; eclipse; eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?; epl 2 0; eclipse org legal epl 2 0
-cddl-1; distribution; common development and distribution licen[sc]e(?: version 1 0)?; cddl 1 [01]; opensource org licenses cddl 1 0
-cpl-1; common; common public licen[sc]e(?: version 1 0)?; cpl 1 0; opensource org licenses cpl1 0
-eupl-1.2; european; european union public licen[sc]e(?: version| v)?(?: 1 [12])?; eupl 1 [12]; joinup ec europa eu software page eupl
-artistic-1; artistic; artistic licen[sc]e(?: version)? 1 0; artistic 1 0; opensource org licenses artistic 1 0
-artistic-2; artistic; artistic licen[sc]e(?: version)? 2(?: 0)?; artistic 2 0; opensource org licenses artistic 2 0
-ofl-1.1; font; sil open font licen[sc]e(?: version 1 1)?; ofl 1 1; scripts sil org ofl
-unlicense; unlicense; unlicense; unlicense; unlicense org
-wtfpl; want; do what the [a-z*]+ you want to public licen[sc]e; wtfpl; wtfpl net
-python-2; python; python software foundation licen[sc]e(?: version 2)?; psf 2 0; docs python org 3 license
-postgresql; postgresql; postgresql licen[sc]e; postgresql; opensource org licenses postgresql
-openssl; openssl; openssl licen[sc]e; openssl; openssl org source license
-php-3; php; php licen[sc]e(?: version 3(?: 01)?)?; php 3 0(?: 1)?; php net license 3
-ruby; ruby; ruby licen[sc]e; ruby; ruby lang org en about license
-json; json; json licen[sc]e; json; json org license
-ms-pl; microsoft; microsoft public licen[sc]e; ms pl; opensource org licenses ms pl
-ms-rl; microsoft; microsoft reciprocal licen[sc]e; ms rl; opensource org licenses ms rl
-elastic-2; elastic; elastic licen[sc]e(?: version)? 2(?: 0)?; elastic 2 0; elastic co licensing elastic license
-sspl-1; server; server side public licen[sc]e(?: version 1)?; sspl 1 0; mongodb com licensing server side public license
-busl-1.1; business; business source licen[sc]e(?: version)?(?: 1 1)?; busl 1 1; mariadb com bsl11
-cc0-1; cc0; (?:creative commons )?cc0(?: 1 0)?(?: universal)?; cc0 1 0; creativecommons org publicdomain zero 1 0
-cc-by; cc; (?:creative commons attribution(?! non| share| no)|cc by(?! nc| sa| nd))(?: international| unported)?; cc by [1234] [05]; creativecommons org licenses by [1234] [05]
-cc-by-sa; cc; (?:creative commons attribution share ?alike|cc by sa); cc by sa [1234] [05]; creativecommons org licenses by sa
-cc-by-nd; cc; (?:creative commons attribution no ?deriv[a-z]*|cc by nd); cc by nd [1234] [05]; creativecommons org licenses by nd
-cc-by-nc; cc; (?:creative commons attribution non ?commercial(?! share| no)|cc by nc(?! sa| nd)); cc by nc [1234] [05]; creativecommons org licenses by nc(?! sa| nd)
-cc-by-nc-sa; cc; (?:creative commons attribution non ?commercial share ?alike|cc by nc sa); cc by nc sa [1234] [05]; creativecommons org licenses by nc sa
-cc-by-nc-nd; cc; (?:creative commons attribution non ?commercial no ?deriv[a-z]*|cc by nc nd); cc by nc nd [1234] [05]; creativecommons org licenses by nc nd
-odbl-1; database; open (?:data commons open )?database licen[sc]e(?: v?1 0)?; odbl 1 0; opendatacommons org licenses odbl
-ogl-3; government; open government licen[sc]e(?: v?[123](?: 0)?)?; ogl uk [123] 0; nationalarchives gov uk doc open government licence
+mit; mit; mit; opensource org licenses mit
+mit-0; mit no attribution; mit 0; opensource org licenses mit 0
+apache-1.1; apache(?: software)? licen[sc]e(?: version)? 1 1; apache 1 1; apache org licenses license 1 1
+apache-2; apache(?: software)? licen[sc]e(?: version)? v?2(?: 0)?; apache 2 0; apache org licenses license 2 0
+bsd-2-clause; simplified bsd|bsd 2 clause|2 clause bsd; bsd 2 clause; opensource org licenses bsd 2 clause
+bsd-3-clause; new bsd|modified bsd|bsd 3 clause|3 clause bsd; bsd 3 clause; opensource org licenses bsd 3 clause
+isc; isc; isc; opensource org licenses isc
+zlib; zlib(?: libpng)?; zlib; opensource org licenses zlib
+boost-1.0; boost software licen[sc]e(?: version 1 0)?; bsl 1 0; boost org license 1 0
+gpl-1; gnu general public licen[sc]e(?: version| v)? ?1(?: 0)?; gpl 1 0(?: only| or later)?; gnu org licenses gpl 1 0
+gpl-2; gnu general public licen[sc]e(?: version| v)? ?2(?: 0)?; gpl 2 0(?: only| or later)?; gnu org licenses(?: old licenses)? gpl 2 0
+gpl-3; gnu general public licen[sc]e(?: version| v)? ?3(?: 0)?; gpl 3 0(?: only| or later)?; gnu org licenses gpl 3 0
+lgpl-2.1; gnu lesser general public licen[sc]e(?: version| v)? ?2(?: 1)?; lgpl 2 1(?: only| or later)?; gnu org licenses(?: old licenses)? lgpl 2 1
+lgpl-3; gnu lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?; lgpl 3 0(?: only| or later)?; gnu org licenses lgpl 3 0
+agpl-3; gnu affero general public licen[sc]e(?:(?: version| v)? ?3(?: 0)?)?; agpl 3 0(?: only| or later)?; gnu org licenses agpl 3 0
+gfdl-1.3; gnu free documentation licen[sc]e(?: version 1 [123])?; gfdl 1 [123]; gnu org licenses fdl
+mpl-1.1; mozilla public licen[sc]e(?: version| v)? ?1 1; mpl 1 1; mozilla org mpl 1 1
+mpl-2; mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?; mpl 2 0; mozilla org mpl 2 0
+epl-1; eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?; epl 1 0; eclipse org legal epl v10
+epl-2; eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?; epl 2 0; eclipse org legal epl 2 0
+cddl-1; common development and distribution licen[sc]e(?: version 1 0)?; cddl 1 [01]; opensource org licenses cddl 1 0
+cpl-1; common public licen[sc]e(?: version 1 0)?; cpl 1 0; opensource org licenses cpl1 0
+eupl-1.2; european union public licen[sc]e(?: version| v)?(?: 1 [12])?; eupl 1 [12]; joinup ec europa eu software page eupl
+artistic-1; artistic licen[sc]e(?: version)? 1 0; artistic 1 0; opensource org licenses artistic 1 0
+artistic-2; artistic licen[sc]e(?: version)? 2(?: 0)?; artistic 2 0; opensource org licenses artistic 2 0
+ofl-1.1; sil open font licen[sc]e(?: version 1 1)?; ofl 1 1; scripts sil org ofl
+unlicense; unlicense; unlicense; unlicense org
+wtfpl; do what the [a-z*]+ you want to public licen[sc]e; wtfpl; wtfpl net
+python-2; python software foundation licen[sc]e(?: version 2)?; psf 2 0; docs python org 3 license
+postgresql; postgresql licen[sc]e; postgresql; opensource org licenses postgresql
+openssl; openssl licen[sc]e; openssl; openssl org source license
+php-3; php licen[sc]e(?: version 3(?: 01)?)?; php 3 0(?: 1)?; php net license 3
+ruby; ruby licen[sc]e; ruby; ruby lang org en about license
+json; json licen[sc]e; json; json org license
+ms-pl; microsoft public licen[sc]e; ms pl; opensource org licenses ms pl
+ms-rl; microsoft reciprocal licen[sc]e; ms rl; opensource org licenses ms rl
+elastic-2; elastic licen[sc]e(?: version)? 2(?: 0)?; elastic 2 0; elastic co licensing elastic license
+sspl-1; server side public licen[sc]e(?: version 1)?; sspl 1 0; mongodb com licensing server side public license
+busl-1.1; business source licen[sc]e(?: version)?(?: 1 1)?; busl 1 1; mariadb com bsl11
+cc0-1; creative commons cc0(?: 1 0)?(?: universal)?|cc0(?: 1 0)?(?: universal)?; cc0 1 0; creativecommons org publicdomain zero 1 0
+cc-by; creative commons attribution(?! non| share| no)(?: international| unported)?|cc by(?! nc| sa| nd)(?: international| unported)?; cc by [1234] [05]; creativecommons org licenses by [1234] [05]
+cc-by-sa; creative commons attribution share ?alike|cc by sa; cc by sa [1234] [05]; creativecommons org licenses by sa
+cc-by-nd; creative commons attribution no ?deriv[a-z]*|cc by nd; cc by nd [1234] [05]; creativecommons org licenses by nd
+cc-by-nc; creative commons attribution non ?commercial(?! share| no)|cc by nc(?! sa| nd); cc by nc [1234] [05]; creativecommons org licenses by nc(?! sa| nd)
+cc-by-nc-sa; creative commons attribution non ?commercial share ?alike|cc by nc sa; cc by nc sa [1234] [05]; creativecommons org licenses by nc sa
+cc-by-nc-nd; creative commons attribution non ?commercial no ?deriv[a-z]*|cc by nc nd; cc by nc nd [1234] [05]; creativecommons org licenses by nc nd
+odbl-1; open (?:data commons open )?database licen[sc]e(?: v?1 0)?; odbl 1 0; opendatacommons org licenses odbl
+ogl-3; open government licen[sc]e(?: v?[123](?: 0)?)?; ogl uk [123] 0; nationalarchives gov uk doc open government licence
 """
 
-#: Sentences by which a full licence text shows: label; keyword; expression.
+#: Sentences by which a full licence text shows: label; expression.
 SENTENCES = """
-mit; hereby; permission is hereby granted free of charge to any person obtaining a copy
-isc; purpose; permission to use copy modify and or distribute this software for any purpose with or without fee
-bsd; redistribution; redistribution and use in source and binary forms with or without modification
-gpl; redistribute; you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e
-unlicense; unencumbered; this is free and unencumbered software released into the public domain
-proprietary; reserved; all rights reserved
+mit; permission is hereby granted free of charge to any person obtaining a copy
+isc; permission to use copy modify and or distribute this software for any purpose with or without fee
+bsd; redistribution and use in source and binary forms with or without modification
+gpl; you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e
+unlicense; this is free and unencumbered software released into the public domain
+proprietary; all rights reserved
 """
 
-#: How a licence may be named: priority, score, and the expression around a
-#: column of LICENSES (1 name, 2 short name, 3 address).
+#: How a licence may be named: priority, score, letters that every match holds,
+#: and the expression around a column of LICENSES (1 name, 2 short name, 3 address).
 FORMS = (
-    (5, 1.0, "spdx licen[sc]e identifier {2}"),
-    (4, 0.95, "(?:licensed|released|distributed|published|made available|available|provided) under (?:the )?(?:terms of )?(?:the |a )?(?:{1}|{2})(?: licen[sc]e)?"),
-    (4, 0.95, "(?:https? )?(?:www )?{3}"),
-    (3, 0.8, "(?:licen[sc]e|licen[sc]ed) (?:is )?(?:the )?(?:{1}|{2})"),
-    (2, 0.7, "(?:{1}|{2}) licen[sc]e"),
+    (5, 1.0, "spdx", "spdx licen[sc]e identifier (?:{2})"),
+    (4, 0.95, " under ", "(?:licensed|released|distributed|published|made available|available|provided) under (?:the )?(?:terms of )?(?:the |a )?(?:{1}|{2})(?: licen[sc]e)?"),
+    (4, 0.95, "", "(?:https? )?(?:www )?(?:{3})"),
+    (3, 0.8, "licen", "(?:licen[sc]e|licen[sc]ed) (?:is )?(?:the )?(?:{1}|{2})"),
+    (2, 0.7, "licen", "(?:{1}|{2}) licen[sc]e"),
 )
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A match holds ``sign``, and at the start of a word one of ``openings``."""
+
     label: str
-    keyword: bytes
     priority: int
     score: float
+    sign: bytes
+    openings: tuple[bytes, ...]
     pattern: re.Pattern[bytes]
 
 
-def _rule(label: str, keyword: str, priority: int, score: float, expression: str) -> Rule:
-    return Rule(label, keyword.encode(), priority, score, re.compile(f"(?<![^ ])(?:{expression})(?![^ ])".encode()))
+def openings(expression: str) -> list[str]:
+    """The plain words with which each alternative of an expression begins."""
+    alternatives = re.split(r"\|(?![^(]*\))", expression)
+    return [re.match(r"(?:[a-z0-9 ](?![?*]))*", x)[0] for x in alternatives]
+
+
+def _rule(label: str, priority: int, score: float, sign: str, parts: list[str], expression: str) -> Rule:
+    words = tuple(f" {x}".encode() for part in parts for x in openings(part))
+    return Rule(label, priority, score, sign.encode(), words, re.compile(f"(?<![^ ])(?:{expression})(?![^ ])".encode()))
 
 
 def signature_rules() -> list[Rule]:
     """All rules, those of highest priority first."""
     rules = []
     for line in LICENSES.strip().splitlines():
-        label, keyword, *parts = line.split("; ")
-        for priority, score, form in FORMS:
-            rules.append(_rule(label, "" if priority > 3 else keyword, priority, score, form.format(label, *parts)))
+        columns = line.split("; ")
+        for priority, score, sign, form in FORMS:
+            parts = [columns[i] for i in (1, 2, 3) if f"{{{i}}}" in form]
+            rules.append(_rule(columns[0], priority, score, sign, parts, form.format(*columns)))
     for line in SENTENCES.strip().splitlines():
-        label, keyword, expression = line.split("; ")
-        rules.append(_rule(label, keyword, 3, 0.9 if label != "proprietary" else 0.3, expression))
+        label, expression = line.split("; ")
+        rules.append(_rule(label, 3, 0.9 if label != "proprietary" else 0.3, "", [expression], expression))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
 _NOT_WORD = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 _WORDS = bytes.maketrans(bytes(range(65, 91)) + _NOT_WORD, bytes(range(97, 123)) + b" " * len(_NOT_WORD))
-#: No rule can match without one of these.
-_GATE = re.compile(b"licen[sc]|creative ?commons|permission|redistribut|unencumbered|unlicense|rights reserved|wtfpl|eclipse org|mariadb com bsl|sil org ofl")
 
 
 class Scanner:
@@ -136,6 +146,19 @@ class Scanner:
     def __init__(self, phrases: dict[str, str]):
         self.phrases = [(label, phrase.encode(), re.compile(f"(?<![^ ])(?={re.escape(phrase)}(?![^ ]))".encode())) for phrase, label in phrases.items()]
         self.rules = signature_rules()
+        self.gates = []
+        for sign in sorted({rule.sign for rule in self.rules}):
+            rules = [rule for rule in self.rules if rule.sign == sign]
+            words = sorted({x[1:] for rule in rules for x in rule.openings})
+            self.gates.append((sign, re.compile(b" (?:" + b"|".join(words) + b")"), rules))
+
+    def candidates(self, data: bytes) -> list[Rule]:
+        """The rules that may match in ``data``, words parted by single spaces."""
+        data = b" " + data
+        return [
+            rule for sign, gate, rules in self.gates if sign in data and gate.search(data)
+            for rule in rules if any(words in data for words in rule.openings)
+        ]
 
     def scan(self, text: str | None) -> tuple[int, list[dict], list[dict]]:
         """Number of words, places of phrases, and detections that no other suppresses."""
@@ -148,10 +171,8 @@ class Scanner:
             for m in pattern.finditer(data)
         ]
         found: list[tuple[int, int, Rule]] = []
-        if _GATE.search(data):
-            for rule in self.rules:
-                if rule.keyword in data:
-                    found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(data)]
+        for rule in self.candidates(data):
+            found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(data)]
         found.sort(key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label))
         kept: list[tuple[int, int, Rule]] = []
         for start, end, rule in found:

@@ -1,6 +1,7 @@
 """Toxicity, quality and licences: rules on small rows, learning on held-out labels."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,37 @@ def test_contained_detections_are_suppressed():
     assert [(d["label"], d["first"]) for d in found] == [("apache-2", 2)]
 
 
+@pytest.mark.parametrize("text, label", [
+    ("released under MIT", "mit"), ("distributed under GPL 3.0", "gpl-3"), ("available under CC BY-SA 4.0", "cc-by-sa"), ("mozilla.org/MPL/2.0", "mpl-2"),
+    ("License: GPL-2.0", "gpl-2"), ("MPL 2.0 license", "mpl-2"), ("Creative Commons Attribution License", "cc-by"),
+])
+def test_every_way_to_name_a_licence_is_found(text, label):
+    assert [d["label"] for d in licenses.Scanner({}).scan(text)[2]] == [label]
+
+
+def examples(expression):
+    """Texts for an expression: one with and one without its optional parts, for each alternative."""
+    for part in re.split(r"\|(?![^(]*\))", expression):
+        part = re.sub(r"\(\?![^)]*\)", "", part).replace("[a-z*]+", "x").replace("[a-z]*", "s")
+        part = re.sub(r"\[(.)[^]]*\]", r"\1", part)
+        for optional in ("", r"\1"):
+            text = part
+            while "(" in text:
+                text = re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)\?", optional, text)
+            yield re.sub(r"(.)\?", optional, text)
+
+
+def test_search_for_plain_words_skips_no_match():
+    scanner, seen = licenses.Scanner({}), set()
+    frames = ("spdx license identifier {}", "released under the {}", "{}", "license {}", "{} license")
+    lines = [line.split("; ")[1:] for line in (licenses.LICENSES + licenses.SENTENCES).splitlines() if line]
+    for text in (frame.format(x) for line in lines for column in line for x in examples(column) for frame in frames):
+        matching = {rule for rule in scanner.rules if rule.pattern.search(text.encode())}
+        assert matching <= set(scanner.candidates(text.encode())), text
+        seen |= matching
+    assert seen == set(scanner.rules)
+
+
 def test_base_counts_match_plain_loops():
     text = "a b c d e\nx # y\n\na b c d e\nx # y\n \t\na b c d e f g \x1c"
     words = [w for w in "".join(" " if c in " \t\n\r\x0b\x0c" else c for c in text).split(" ") if w]
