@@ -4,8 +4,9 @@ For every language, the corpus itself gives two reference histograms: of
 character classes and of very common words.  A text is compared with the
 references by Jensen-Shannon distance and judged by the closest language, so
 a wrong language label does no harm.  Short texts have ragged histograms; each
-distance therefore applies only from a minimum length on.  Plain rules on
-length and repetition come first.
+distance therefore applies only from a minimum length on.  A language with too
+little text for a reference can't be compared: its texts are judged by the
+plain rules on length and repetition alone, which come first for all.
 
 Words are what lies between ASCII white space.  A null or empty text has no
 words and fails.
@@ -14,6 +15,7 @@ words and fails.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ CLASS_CHARS = 200
 COMMON_WORDS = 100
 CLASS_DISTANCE = 0.28
 WORD_DISTANCE = 0.34
-LEAST_SHARE = 0.01
+#: Characters of text that a language needs for a reference.
+REFERENCE_CHARS = 25 * CLASS_CHARS
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -97,6 +100,13 @@ def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
         return np.sqrt(np.clip((part(np.broadcast_to(p, references.shape)) + part(references)) / 2, 0, 1))
 
 
+class References(NamedTuple):
+    """Languages, and one row for each with both histograms as shares."""
+
+    langs: list[str | None]
+    table: np.ndarray
+
+
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Histograms summed over each language's sound texts, per task."""
     sums: dict[str | None, np.ndarray] = {}
@@ -118,33 +128,37 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def language_references(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> np.ndarray:
-    """One row per language with at least a hundredth of the corpus: both histograms, as shares.
+def language_references(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> References:
+    """References of all languages with at least REFERENCE_CHARS characters of text.
 
-    All texts count but those that fail the base rules.  There are at most a
-    hundred rows, whatever the number of languages.
+    All texts count but those that fail the base rules.  Null is a language of
+    its own.
     """
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text"))
     sums = texts.mapInArrow(_totals, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
-    by_lang = sums.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("places"), F.sum("n").alias("size"))
-    whole = by_lang.agg(F.sum("size").alias("whole"))
-    rows = by_lang.join(F.broadcast(whole), F.col("size") >= LEAST_SHARE * F.col("whole")).select("places.n").collect()
+    by_lang = sums.groupBy("lang").agg(
+        F.array_sort(F.collect_list(F.struct("place", "n"))).alias("places"), F.sum(F.when(F.col("place") < _CLASSES, F.col("n"))).alias("chars")
+    )
+    rows = by_lang.where(F.col("chars") >= REFERENCE_CHARS).select("lang", "places.n").collect()
     table = np.array([row["n"] for row in rows], float).reshape(len(rows), _CLASSES + len(_COMMON) + 1)
     for part in (table[:, :_CLASSES], table[:, _CLASSES:]):
         part /= np.maximum(part.sum(axis=1, keepdims=True), 1)
-    return table
+    return References([row["lang"] for row in rows], table)
+
 
+def judge(text: str | None, lang: str | None, references: References) -> dict:
+    """Base counts, distances to the closest language and verdict.
 
-def judge(text: str | None, references: np.ndarray) -> dict:
-    """Base counts, distances to the closest language (null below the minimum length) and verdict."""
+    A distance is null below its minimum length, and if ``lang`` has no reference.
+    """
     counts, classes, common = measure(text)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = dict(zip(names, counts, strict=True)) | {"base_failed": base_failure(counts), "class_distance": None, "word_distance": None}
-    if len(references):
+    if lang in references.langs:
         if classes.sum() >= CLASS_CHARS:
-            found["class_distance"] = float(distance(classes, references[:, :_CLASSES]).min())
+            found["class_distance"] = float(distance(classes, references.table[:, :_CLASSES]).min())
         if common.sum() >= COMMON_WORDS:
-            found["word_distance"] = float(distance(common, references[:, _CLASSES:]).min())
+            found["word_distance"] = float(distance(common, references.table[:, _CLASSES:]).min())
     far = (found["class_distance"] or 0) > CLASS_DISTANCE or (found["word_distance"] or 0) > WORD_DISTANCE
     return found | {"kept": not found["base_failed"] and not far}
 
@@ -159,12 +173,12 @@ _VERDICT = pa.struct(
 )
 
 
-def quality_verdict(text: Column, references: np.ndarray) -> Column:
-    """The verdict of ``judge`` on a text column, as a struct."""
+def quality_verdict(text: Column, references: References, lang_column: str = "lang") -> Column:
+    """The verdict of ``judge`` on a text column and its language, as a struct."""
 
     @F.arrow_udf(VERDICT)
-    def verdict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in parts:
-            yield pa.array([judge(text.as_py(), references) for text in part], _VERDICT)
+    def verdict(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs in parts:
+            yield pa.array([judge(text.as_py(), lang, references) for text, lang in zip(texts, langs.to_pylist(), strict=True)], _VERDICT)
 
-    return verdict(text.cast("string"))
+    return verdict(text.cast("string"), F.col(lang_column).cast("string"))

@@ -125,6 +125,19 @@ def test_junk_fails_and_prose_passes(spark):
     assert [i for i, good in kept.items() if not good] == [100, 101, 102]
 
 
+def test_rare_languages_are_not_judged_by_others(spark):
+    greek = " ".join("αβγδεζηθικλμνξοπρστυφχψω"[i % 20 : i % 20 + 4] + "αειου"[i % 5] * (i % 3) for i in range(60))
+    russian = [" ".join("абвгдежзиклмнопрстуфхцчшщ"[(i * k) % 20 :][:5] + "аеиоу"[i % 5] * (i % 3) for i in range(60)) for k in range(1, 31)]
+    rows = [(" ".join([*PROSE.split()[i % 9 :], f"w{i}"]), "en") for i in range(12_000)] + [(greek, "el")] + [(text, "ru") for text in russian]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    references = quality_rules.language_references(docs)
+    assert sorted(references.langs) == ["en", "ru"]
+    verdict = quality_rules.quality_verdict(F.col("text"), references)
+    found = docs.select("lang", verdict.alias("v")).where("lang != 'en' and not v.base_failed").select("lang", "v.kept", "v.class_distance").collect()
+    assert {row["lang"] for row in found} == {"el", "ru"} and all(row["kept"] for row in found)
+    assert all((row["class_distance"] is None) == (row["lang"] == "el") for row in found)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert docs.select(quality_rules.quality_verdict(F.col("text"), quality_rules.language_references(docs))).count() == 0
