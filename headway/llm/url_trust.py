@@ -3,8 +3,9 @@
 Hand-kept rules allow or block parts of the web by host and path.  They judge
 few hosts, but links carry their judgement on: trust flows from allowed pages
 along links (personalised PageRank), and distrust flows from blocked pages
-back to the hosts that link to them.  A page that no rule covers is blocked if
-its host gathers more distrust than trust.
+back to the hosts that link to them, whether or not the blocked page itself is
+at hand.  A page that no rule covers is blocked if its host gathers more
+distrust than trust.
 
 Null URLs and those without ``://`` have an empty host and path; no rule and
 no link reaches them, and they are allowed.  Relative links stay within their
@@ -26,7 +27,7 @@ MOST_STEPS = 40
 DISTRUST_MARGIN = 1.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/\"'?#\s>]+)"
+_LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/\"'?#\s>]+[^\"'?#\s>]*)"
 
 
 @dataclass(frozen=True)
@@ -71,23 +72,40 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     )
 
 
-def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
+def link_target(link: Column, rules: list[Rule]) -> Column:
+    """Where a link without its scheme leads, as a struct (host, place).
+
+    The place is the host, or for an address that a rule covers the verdict
+    with the host and the rule, parted by slashes.
+    """
+    host = F.substring_index(link, "/", 1)
+    path, name = F.substring(link, F.length(host) + 1, F.length(link)), F.translate(host, _UPPER, _LOWER)
+    found = longest_rule(rules, name, path)
+    ruled = F.concat(found["verdict"], F.lit("/"), name, F.lit("/"), found["rule"])
+    return F.struct(name.alias("host"), F.coalesce(ruled, name).alias("place"))
+
+
+def host_scores(hosts: DataFrame, links: DataFrame, places: DataFrame) -> DataFrame:
     """Trust and distrust of every host.
 
     ``hosts`` has (host, allowed, blocked), the shares of its pages that rules
     allow and block; ``links`` has (source, target, pages), one row per pair
-    of different hosts.  Both flows stop once no score moves by more than
-    TOLERANCE of the seeds' mean.
+    of different hosts; ``places`` has (source, place, pages), the
+    same by linked place.  Blocked places spread full distrust, allowed ones
+    none, and others that of their host.  Hosts without pages link to nothing:
+    they take up trust, and pass on no more than rules say of the linked places.
+    Both flows stop once no score moves by more than TOLERANCE of the seeds'
+    mean.
     """
-    known = links.join(hosts.select(F.col("host").alias("target")), "target", "left_semi")
-    kinds = known.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "pages").union(
-        known.select(F.lit("distrust"), "target", "source", "pages")
+    kinds = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "pages").union(
+        places.select(F.lit("distrust"), "place", "source", "pages")
     ).withColumn("from", F.concat_ws(" ", "kind", "from")).withColumn("to", F.concat_ws(" ", "kind", "to"))
     whole = kinds.groupBy("from").agg(F.sum("pages").alias("whole"))
     flows = settle(attach(settle(kinds), settle(whole), "from").select("from", "to", (F.col("pages") / F.col("whole")).alias("share")))
     seeds = settle(
         hosts.select(F.concat(F.lit("trust "), "host").alias("node"), F.col("allowed").alias("seed"))
         .union(hosts.select(F.concat(F.lit("distrust "), "host"), "blocked"))
+        .union(places.where(F.col("place").startswith("block/")).select(F.concat(F.lit("distrust "), "place"), F.lit(1.0)).distinct())
     )
     scores = seeds.select("node", F.col("seed").alias("score"))
     if not flows.isEmpty():
@@ -103,7 +121,7 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
             if moved <= TOLERANCE:
                 break
     kind, host = F.substring_index("node", " ", 1), F.expr("substring(node, instr(node, ' ') + 1)")
-    return scores.groupBy(host.alias("host")).agg(
+    return scores.where(~F.col("node").contains("/")).groupBy(host.alias("host")).agg(
         F.sum(F.when(kind == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(kind == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
     )
@@ -117,7 +135,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], margin: float = DISTRUST_MA
     ``margin`` times its trust, and allow otherwise), trust and distrust.
     """
     host, path = host_and_path(F.col("url"))
-    links = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK)), lambda h: F.translate(h, _UPPER, _LOWER)))
+    links = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK)), lambda link: link_target(link, rules)))
     read = settle(
         pages.select("page_id", host.alias("host"), path.alias("path"), links.alias("links"))
         .withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
@@ -127,10 +145,14 @@ def judge_pages(pages: DataFrame, rules: list[Rule], margin: float = DISTRUST_MA
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     hosts = settle(named.groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
     links = (
-        named.select(F.col("host").alias("source"), F.explode("links").alias("target")).where("source != target")
+        named.select(F.col("host").alias("source"), F.explode(F.array_distinct("links.host")).alias("target")).where("source != target")
         .groupBy("source", "target").agg(F.count("*").alias("pages"))
     )
-    scores = settle(host_scores(hosts, links))
+    places = (
+        named.select(F.col("host").alias("source"), F.explode("links").alias("link")).where("source != link.host")
+        .groupBy("source", F.col("link.place").alias("place")).agg(F.count("*").alias("pages"))
+    )
+    scores = settle(host_scores(hosts, links, places))
     distrusted = F.coalesce(F.col("distrust") > margin * F.col("trust"), F.lit(False))
     return attach(read.drop("links"), scores, "host").select(
         "page_id", "host", "path", "rule",

@@ -32,6 +32,15 @@ def test_rules_and_link_graph(spark):
     assert (found[1]["host"], found[1]["path"], found[6]["path"], found[7]["host"]) == ("www.good.org", "/a", "", "")
 
 
+def test_links_to_blocked_places_without_pages_count(spark):
+    pages = [  # made-up hosts
+        (1, "http://spam.net/", link("www.BAD.com")), (2, "http://adfarm.net/", link("good.org/ads")), (3, "http://fair.net/", link("good.org", "unknown.net")),
+        (4, "http://good.org/", ""), (5, "http://farm.net/", link("spam.net")),
+    ]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES)
+    assert {row["page_id"]: row["verdict"] for row in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block"}
+
+
 def test_no_pages(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
 
