@@ -31,9 +31,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = jaccard_join.link_texts(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or the first of several with that id.
+
+    Rows are told apart by a key of their own, as ids may repeat or be null.
+    """
+    rows = settle(docs.withColumn("__row", F.monotonically_increasing_id()))
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row")).alias("key"), "text")
+    copies = jaccard_join.link_texts(keyed, "key").where(~F.col("kept")).select(F.col("key.row").alias("__row"))
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

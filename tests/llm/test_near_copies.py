@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from headway.llm import common, jaccard_join, vector_join
 from headway.llm.jaccard_join import link_texts
 from headway.llm.vector_join import link_vectors, near_intervals
@@ -61,6 +62,14 @@ def test_large_buckets_and_blocks_lose_no_link(spark, texts, monkeypatch):
     assert result(link_texts(spark.createDataFrame(texts, "doc_id long, text string")), "doc_id") == before
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(5, a), (3, a), (5, b), (7, c), (7, c), (None, a), (None, c), (None, "alone"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(row) for row in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(3, a), (5, b), (7, c), (None, "alone"), (8, None), (8, None)], key=str)
+
+
 def test_no_texts(spark):
     assert link_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
