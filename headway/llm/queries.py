@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import jaccard_join, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts, toxicity, url_trust, vector_join
+from headway.llm import filter_audit, jaccard_join, licenses, mixing, personal_data, piece_encoding, quality_model, quality_rules, token_counts, toxicity, url_trust, vector_join
 from headway.llm.common import held_out
 
 TOXIC_FROM = 0.5
@@ -97,3 +97,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a mix takes whose sources and languages are evened out."""
     return mixing.mix_documents(_read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of each order, per source."""
+    counts = filter_audit.count_failures(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+    return filter_audit.audit_filters(counts, "ABCDE")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.span_report(_read(spark, folder, "documents"))
