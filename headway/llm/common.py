@@ -31,41 +31,42 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """At most ``rows`` labelled texts (text, label), half of them of either label.
+    """At most ``rows`` labelled texts (doc_id, text, label), about half of them of either label.
 
-    Held-out ids are left out; the choice among the others depends on a hash
-    of the id only.
+    Held-out ids are left out; the choice among the others depends on hashes
+    of ids and texts only.  Repeated ids don't exceed the bound.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
     part = [known.where(F.col("label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for x in (0, 1)]
     chosen = F.broadcast(part[0].union(part[1]))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label").where("text is not null")
+    found = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label").where("text is not null")
+    return found.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "label").limit(rows)
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, whatever characters their names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
 
 
 def attach(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """Left join of ``rows`` with ``values``, which has one row per ``key``.
 
-    Up to BROADCAST_ROWS values are broadcast.  Beyond that, a key that holds more than a thousandth of the rows is looked up in a
-    broadcast table, which so has fewer than a thousand entries; its rows are
-    spread over the shuffle of the remaining keys instead of meeting in one
-    task.  Pass settled tables: both are read twice.
+    Up to BROADCAST_ROWS values are broadcast.  Beyond that, rows whose key
+    holds more than a thousandth of all rows, and rows without a key, never
+    move: a broadcast table of fewer than a thousand entries serves them.
+    Only the others are shuffled to meet their values.  Pass settled tables:
+    both are read several times.
     """
+    added = [c for c in values.columns if c != key]
     if values.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(values), key, "left").select(*rows.columns, *[c for c in values.columns if c != key])
+        return rows.join(F.broadcast(values), key, "left").select(*columns_of(rows), *added)
     total = rows.count()
-    fields = F.struct(*[F.col(c) for c in values.columns if c != key])
-    hot_keys = rows.groupBy(key).count().where(F.col("count") * HOT_SHARE > total).select(key)
-    hot = values.join(F.broadcast(hot_keys), key, "left_semi").select(key, fields.alias("__hot"))
-    # hot rows, and rows without a key, match nothing below; any spread serves
-    spread = F.when(F.col("__hot").isNotNull() | F.col(key).isNull(), F.xxhash64(*rows.columns).bitwiseOR(F.lit(1).cast("long"))).otherwise(0)
-    cold = values.select(key, fields.alias("__cold"), F.lit(0).cast("long").alias("__spread"))
-    found = (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("__spread", spread.cast("long"))
-        .join(cold, [key, "__spread"], "left")
-        .withColumn("__found", F.coalesce("__hot", "__cold"))
-    )
-    return found.select(*rows.columns, *[F.col("__found")[c].alias(c) for c in values.columns if c != key])
+    hot = settle(rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") * HOT_SHARE > total).select(key))
+    known = settle(values.join(F.broadcast(hot), key, "left_semi"))
+    still = rows.join(F.broadcast(hot), key, "left_semi").unionByName(rows.where(F.col(key).isNull()))
+    moved = rows.where(F.col(key).isNotNull()).join(F.broadcast(hot), key, "left_anti")
+    found = [part.join(table, key, "left").select(*columns_of(rows), *added) for part, table in ((still, F.broadcast(known)), (moved, values))]
+    return found[0].unionByName(found[1])
 
 
 def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

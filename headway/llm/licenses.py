@@ -15,9 +15,12 @@ detections.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +143,27 @@ _NOT_WORD = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 o
 _WORDS = bytes.maketrans(bytes(range(65, 91)) + _NOT_WORD, bytes(range(97, 123)) + b" " * len(_NOT_WORD))
 
 
+def outermost(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """Detections (start, end, rule) not contained in one of higher priority, or in a longer one of the same, in text order.
+
+    Of equal ones the first label stays.  One pass in text order per priority
+    compares each end with the furthest end of all that began before.
+    """
+    kept, starts, reach = [], [], []
+    found = sorted(found, key=lambda x: (x[0], -x[1], x[2].label))
+    for priority in sorted({rule.priority for _, _, rule in found}, reverse=True):
+        furthest = -1
+        for start, end, rule in found:
+            if rule.priority == priority:
+                before = bisect_right(starts, start)
+                if end > furthest and (not before or end > reach[before - 1]):
+                    kept.append((start, end, rule))
+                furthest = max(furthest, end)
+        above = [x for x in found if x[2].priority >= priority]
+        starts, reach = [x[0] for x in above], list(accumulate((x[1] for x in above), max))
+    return sorted(kept, key=lambda x: x[:2])
+
+
 class Scanner:
     """Finds phrases and signatures in texts."""
 
@@ -164,7 +188,8 @@ class Scanner:
         """Number of words, places of phrases, and detections that no other suppresses."""
         words = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
         data = b" ".join(words)
-        index = lambda at: data.count(b" ", 0, at)
+        spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
+        index = lambda at: int(np.searchsorted(spaces, at))
         places = [
             {"label": label, "word": index(m.start())}
             for label, phrase, pattern in self.phrases if phrase in data
@@ -173,14 +198,7 @@ class Scanner:
         found: list[tuple[int, int, Rule]] = []
         for rule in self.candidates(data):
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(data)]
-        found.sort(key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label))
-        kept: list[tuple[int, int, Rule]] = []
-        for start, end, rule in found:
-            if not any(a <= start and end <= b for a, b, _ in kept):
-                kept.append((start, end, rule))
-        detections = [
-            {"label": rule.label, "first": index(start), "last": index(end), "score": rule.score} for start, end, rule in sorted(kept, key=lambda x: x[:2])
-        ]
+        detections = [{"label": rule.label, "first": index(start), "last": index(end), "score": rule.score} for start, end, rule in outermost(found)]
         return len(words), places, detections
 
 

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.common import attach, settle
+from headway.llm.common import attach, columns_of, settle
 
 TOLERANCE = 0.001
 MOST_TURNS = 40
@@ -139,9 +139,13 @@ def mix_probabilities(docs: DataFrame, temperatures: dict[str, float] | None = N
     return raked.select(*temperatures, "weight", F.least(F.lit(1.0), F.col("weight")).alias("probability"))
 
 
-def chance(id_column: Column, seed: int = 0) -> Column:
-    """A number from 0 up to 1 that depends only on the id and the seed."""
-    return F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 52)) / float(1 << 52)
+def chance(seed: int = 0) -> Column:
+    """A number from 0 up to 1 for every row of a table of documents.
+
+    It depends on id, text and place in the table, so that rows with equal or
+    missing ids are drawn apart; the same files always give the same numbers.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", F.monotonically_increasing_id()), F.lit(1 << 52)) / float(1 << 52)
 
 
 def _dimensions(temperatures: dict[str, float]) -> dict[str, Column]:
@@ -163,9 +167,9 @@ def mix_documents(docs: DataFrame, temperatures: dict[str, float] | None = None,
     temperatures = temperatures or TEMPERATURES
     cells = _cells(docs, temperatures)
     named = [c.alias(name) for name, c in _dimensions(temperatures).items()]
-    rows = docs.select("doc_id", *named, tokens_of(F.col("text")).alias("tokens")).withColumn("__cell", F.xxhash64(*temperatures))
-    return attach(settle(rows), cells, "__cell").select(
-        "doc_id", *temperatures, "tokens", "weight", "probability", (chance(F.col("doc_id"), seed) < F.col("probability")).alias("sampled")
+    rows = docs.select("doc_id", *named, tokens_of(F.col("text")).alias("tokens"), chance(seed).alias("__draw"))
+    return attach(settle(rows.withColumn("__cell", F.xxhash64(*temperatures))), cells, "__cell").select(
+        "doc_id", *temperatures, "tokens", "weight", "probability", (F.col("__draw") < F.col("probability")).alias("sampled")
     )
 
 
@@ -173,5 +177,5 @@ def sample_documents(docs: DataFrame, temperatures: dict[str, float] | None = No
     """The rows of ``docs`` that the mix takes, unchanged."""
     temperatures = temperatures or TEMPERATURES
     cells = _cells(docs, temperatures).select("__cell", F.col("probability").alias("__probability"))
-    rows = docs.withColumn("__cell", F.xxhash64(*_dimensions(temperatures).values()))
-    return attach(rows, cells, "__cell").where(chance(F.col("doc_id"), seed) < F.col("__probability")).select(*docs.columns)
+    rows = docs.withColumns({"__draw": chance(seed), "__cell": F.xxhash64(*_dimensions(temperatures).values())})
+    return attach(rows, cells, "__cell").where(F.col("__draw") < F.col("__probability")).select(*columns_of(docs))

@@ -87,9 +87,13 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> bytes:
-    """Weights learned from at most ``rows`` labelled texts, half of either label, none held out."""
+    """Weights learned from at most ``rows`` labelled texts, half of either label, none held out.
+
+    Without any labelled text all weights are 0, and every text scores 0.5.
+    """
     sample = labelled_sample(docs, labels, "quality", rows)
-    return bytes(sample.repartition(1).mapInArrow(_fit, "weights binary").first()["weights"])
+    learned = sample.repartition(1).mapInArrow(_fit, "weights binary").first()
+    return bytes(learned["weights"]) if learned else np.zeros(PLACES, np.float32).tobytes()
 
 
 def quality_of(text: Column, weights: bytes) -> Column:

@@ -1,12 +1,14 @@
 """Quality rules: how far a text's make-up is from that of its language.
 
 For every language, the corpus itself gives two reference histograms: of
-character classes and of very common words.  A text is compared with the
-references by Jensen-Shannon distance and judged by the closest language, so
-a wrong language label does no harm.  Short texts have ragged histograms; each
-distance therefore applies only from a minimum length on.  A language with too
-little text for a reference can't be compared: its texts are judged by the
-plain rules on length and repetition alone, which come first for all.
+character classes and of very common words.  Only texts that could be prose
+count, each with equal weight, so neither junk nor a few endless texts can shape
+a reference.  A text is compared with the references by Jensen-Shannon distance
+and judged by the closest language, so a wrong language label does no harm.
+Short texts have ragged histograms; each distance therefore applies only from a
+minimum length on.  Texts without a language, or in one with too little text for
+a reference, can't be compared: they need only look like prose in some script.
+The plain rules on length and repetition come first for all.
 
 Words are what lies between ASCII white space.  A null or empty text has no
 words and fails.
@@ -32,6 +34,13 @@ CLASS_DISTANCE = 0.28
 WORD_DISTANCE = 0.34
 #: Characters of text that a language needs for a reference.
 REFERENCE_CHARS = 25 * CLASS_CHARS
+#: References are kept for this many languages, those with most text.
+MOST_LANGUAGES = 5000
+#: In prose of any script, letters are at least this share of what isn't white space, and symbols at most that.
+LEAST_LETTERS = 0.6
+MOST_SYMBOLS = 0.1
+#: Weight of a text in the references, spread over its histograms.
+TEXT_WEIGHT = 10_000
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -91,6 +100,12 @@ def base_failure(counts: list[int]) -> bool:
     return counts[0] < LEAST_WORDS or 100 * counts[4] > MOST_REPEATED * counts[0]
 
 
+def like_prose(classes: np.ndarray) -> bool:
+    """Whether a histogram of character classes could be that of prose, whatever its script."""
+    seen = max(classes.sum() - classes[4], 1)
+    return bool(classes[:3].sum() >= LEAST_LETTERS * seen and classes[7] <= MOST_SYMBOLS * seen)
+
+
 def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (base 2, from 0 to 1) of a histogram to each reference."""
     p = counts / max(counts.sum(), 1)
@@ -103,21 +118,22 @@ def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 class References(NamedTuple):
     """Languages, and one row for each with both histograms as shares."""
 
-    langs: list[str | None]
+    langs: list[str]
     table: np.ndarray
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Histograms summed over each language's sound texts, per task."""
-    sums: dict[str | None, np.ndarray] = {}
+    """Histograms added up over each language's sound texts, per task, and the characters of these texts."""
+    sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             counts, classes, common = measure(text.as_py())
-            if not base_failure(counts):
-                both = np.concatenate((classes, common))
+            if lang is not None and not base_failure(counts) and like_prose(classes):
+                shares = [np.rint(part * (TEXT_WEIGHT / max(part.sum(), 1))).astype(np.int64) for part in (classes, common)]
+                both = np.concatenate((*shares, [classes.sum()]))
                 sums[lang] = sums[lang] + both if lang in sums else both
     langs = list(sums)
-    places = np.arange(_CLASSES + len(_COMMON) + 1)
+    places = np.arange(_CLASSES + len(_COMMON) + 2)
     yield pa.record_batch(
         [
             pa.array([lang for lang in langs for _ in places], pa.string()),
@@ -131,16 +147,16 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_references(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> References:
     """References of all languages with at least REFERENCE_CHARS characters of text.
 
-    All texts count but those that fail the base rules.  Null is a language of
-    its own.
+    Texts that fail the base rules or aren't like prose don't count, nor do
+    those without a language.
     """
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text"))
     sums = texts.mapInArrow(_totals, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
     by_lang = sums.groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.struct("place", "n"))).alias("places"), F.sum(F.when(F.col("place") < _CLASSES, F.col("n"))).alias("chars")
+        F.array_sort(F.collect_list(F.struct("place", "n"))).alias("places"), F.max(F.when(F.col("place") > _CLASSES + len(_COMMON), F.col("n"))).alias("chars")
     )
-    rows = by_lang.where(F.col("chars") >= REFERENCE_CHARS).select("lang", "places.n").collect()
-    table = np.array([row["n"] for row in rows], float).reshape(len(rows), _CLASSES + len(_COMMON) + 1)
+    rows = by_lang.where(F.col("chars") >= REFERENCE_CHARS).orderBy(F.desc("chars"), "lang").limit(MOST_LANGUAGES).select("lang", "places.n").collect()
+    table = np.array([row["n"][:-1] for row in rows], float).reshape(len(rows), _CLASSES + len(_COMMON) + 1)
     for part in (table[:, :_CLASSES], table[:, _CLASSES:]):
         part /= np.maximum(part.sum(axis=1, keepdims=True), 1)
     return References([row["lang"] for row in rows], table)
@@ -149,17 +165,21 @@ def language_references(docs: DataFrame, lang_column: str = "lang", text_column:
 def judge(text: str | None, lang: str | None, references: References) -> dict:
     """Base counts, distances to the closest language and verdict.
 
-    A distance is null below its minimum length, and if ``lang`` has no reference.
+    A distance is null below its minimum length, and if ``lang`` has no
+    reference; a text of CLASS_CHARS or more must then be like prose.
     """
     counts, classes, common = measure(text)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = dict(zip(names, counts, strict=True)) | {"base_failed": base_failure(counts), "class_distance": None, "word_distance": None}
-    if lang in references.langs:
+    far = False
+    if lang not in references.langs:
+        far = classes.sum() >= CLASS_CHARS and not like_prose(classes)
+    else:
         if classes.sum() >= CLASS_CHARS:
             found["class_distance"] = float(distance(classes, references.table[:, :_CLASSES]).min())
         if common.sum() >= COMMON_WORDS:
             found["word_distance"] = float(distance(common, references.table[:, _CLASSES:]).min())
-    far = (found["class_distance"] or 0) > CLASS_DISTANCE or (found["word_distance"] or 0) > WORD_DISTANCE
+        far = (found["class_distance"] or 0) > CLASS_DISTANCE or (found["word_distance"] or 0) > WORD_DISTANCE
     return found | {"kept": not found["base_failed"] and not far}
 
 

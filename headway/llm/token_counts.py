@@ -1,9 +1,10 @@
 """Token counts by a two-tier lookup, without shuffling a single word.
 
 Counting tokens needs only the length of each word's encoding, and few words
-make up most of any text.  The lengths of the most frequent words, taken from
-a bounded sample, travel to every task in one compact table; words missing
-there are encoded by the tokenizer and kept in a cache of the Python worker.
+make up most of any text.  Each task counts the words of all its texts and
+reports its most frequent ones; the lengths of the most frequent words overall
+travel to every task in one compact table.  Words missing there are encoded by
+the tokenizer and kept in a cache of the Python worker.
 Both tiers only save time: every word of every text is counted with the
 length that the tokenizer gives it.
 """
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_TEXTS = 2000
 FREQUENT_WORDS = 50_000
+REPORTED_WORDS = 10_000
+COUNTED_WORDS = 500_000
 CACHED_WORDS = 400_000
 CACHED_CHARS = 64
 
@@ -48,14 +50,14 @@ class WordLengths(dict):
     def count(self, text: str | None) -> int:
         """Tokens of the whole text, without added begin or end tokens."""
         text = text or ""
-        if "<|" not in text and "Σ" not in text:  # special strings and final sigmas depend on case
+        if not any(x in text for x in ("<|", "Σ", "İ")):  # special strings, final sigmas and dotted capitals depend on case
             text = text.lower() if self.lower else text
         words = Counter(_SPACES.sub(" ", text).split(" "))
         words.pop("", None)
         known, marks, total, misses = self.known, self.marks, 0, Counter()
         for word, times in words.items():
             length = known.get(word) or self.get(word)
-            if length is None and word[-1] in marks and word[-2:-1].isalpha():  # the mark is a token of its own
+            if length is None and word[-1] in marks and word[-2:-1].lower()[-1:].isalpha():  # the mark is a token of its own
                 total += times
                 word = word[:-1]
                 length = known.get(word) or self.get(word)
@@ -84,6 +86,18 @@ def splits_at_spaces(model: str) -> bool:
     return whole == [i for part in parts for i in tokenizer.encode(part, add_special_tokens=False).ids]
 
 
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent words of one task's texts; of too many words the rarer ones are forgotten on the way."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update((text.as_py() or "").split())
+            if len(counts) > COUNTED_WORDS:
+                counts = Counter(dict(counts.most_common(COUNTED_WORDS // 2)))
+    words, times = zip(*[x for x in counts.most_common(REPORTED_WORDS) if len(x[0]) <= CACHED_CHARS] or [("", 0)], strict=True)
+    yield pa.record_batch([pa.array(words, pa.string()), pa.array(times, pa.int64())], names=["word", "n"])
+
+
 _WORKER: dict[str, WordLengths] = {}
 
 
@@ -115,11 +129,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
         raise ValueError(f"{tokenizer_file}: tokens of this tokenizer depend on the white space around words")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    total = max(texts.count(), 1)
-    words = F.explode(F.split(F.translate("text", "\t\n\r", "   "), " ")).alias("word")
-    # about SAMPLE_TEXTS texts from the whole table fill the first tier
-    seen = texts.where(F.rand(7) < SAMPLE_TEXTS / total).select(words).groupBy("word").count()
-    frequent = seen.where(F.length("word").between(1, CACHED_CHARS)).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
+    seen = texts.select("text").mapInArrow(_frequent, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = seen.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     lengths = WordLengths(text)
     frequent = frequent["word"].to_pylist()
     encoded = lengths.tokenizer.encode_batch_fast(frequent, add_special_tokens=False)

@@ -4,8 +4,10 @@ Hand-kept rules allow or block parts of the web by host and path.  They judge
 few hosts, but links carry their judgement on: trust flows from allowed pages
 along links (personalised PageRank), and distrust flows from blocked pages
 back to the hosts that link to them, whether or not the blocked page itself is
-at hand.  A page that no rule covers is blocked if its host gathers more
-distrust than trust.
+at hand.  Both are in proportion to the share of a host's pages that carry the
+link, so that a stray link or page doesn't condemn a large site.  A page that no
+rule covers is blocked if its host gathers a notable distrust, and more of it
+than trust.
 
 Null URLs and those without ``://`` have an empty host and path; no rule and
 no link reaches them, and they are allowed.  Relative links stay within their
@@ -25,6 +27,10 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 MOST_STEPS = 40
 DISTRUST_MARGIN = 1.0
+#: Distrust below this never blocks.
+LEAST_DISTRUST = 0.1
+#: Blocked pages speak against the rest of their host only if they are more than this share of it.
+MOST_BLOCKED = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/\"'?#\s>]+[^\"'?#\s>]*)"
@@ -86,26 +92,32 @@ def link_target(link: Column, rules: list[Rule]) -> Column:
 
 
 def host_scores(hosts: DataFrame, links: DataFrame, places: DataFrame) -> DataFrame:
-    """Trust and distrust of every host.
-
-    ``hosts`` has (host, allowed, blocked), the shares of its pages that rules
-    allow and block; ``links`` has (source, target, pages), one row per pair
-    of different hosts; ``places`` has (source, place, pages), the
-    same by linked place.  Blocked places spread full distrust, allowed ones
-    none, and others that of their host.  Hosts without pages link to nothing:
-    they take up trust, and pass on no more than rules say of the linked places.
-    Both flows stop once no score moves by more than TOLERANCE of the seeds'
-    mean.
+    """Trust and distrust of every host, from 0 to 1.
+
+    ``hosts`` has (host, n, allowed, blocked): its pages, and the shares of
+    them that rules allow and block; ``links`` has (source, target, pages), one
+    row per pair of different hosts; ``places`` has (source, place, pages), the
+    same by linked place.  Of a host's weight, every link moves the share of
+    its pages that hold it (of all its links, if they are more than its pages);
+    the rest stays.  Blocked places spread full distrust, allowed ones none,
+    and others that of their host.  Hosts without pages link to nothing: they
+    pass on no more than rules say of the linked places.  Both flows stop once
+    no score moves by more than TOLERANCE.
     """
-    kinds = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "pages").union(
-        places.select(F.lit("distrust"), "place", "source", "pages")
-    ).withColumn("from", F.concat_ws(" ", "kind", "from")).withColumn("to", F.concat_ws(" ", "kind", "to"))
-    whole = kinds.groupBy("from").agg(F.sum("pages").alias("whole"))
-    flows = settle(attach(settle(kinds), settle(whole), "from").select("from", "to", (F.col("pages") / F.col("whole")).alias("share")))
+    kinds = settle(
+        links.select("source", F.concat(F.lit("trust "), "source").alias("from"), F.concat(F.lit("trust "), "target").alias("to"), "pages").union(
+            places.select("source", F.concat(F.lit("distrust "), "place"), F.concat(F.lit("distrust "), "source"), "pages")
+        )
+    )
+    sizes = places.groupBy("source").agg(F.sum("pages").alias("linked")).join(hosts.select(F.col("host").alias("source"), "n"), "source")
+    sizes = settle(sizes.select("source", F.greatest("n", "linked").alias("whole"), (F.col("linked") / F.greatest("n", "linked")).alias("moving")))
+    flows = settle(attach(kinds, sizes, "source").select("from", "to", (F.col("pages") / F.col("whole")).alias("share")))
+    moving = hosts.join(sizes.select(F.col("source").alias("host"), "moving"), "host", "left").fillna(0.0, ["moving"])
+    blocked = F.when(F.col("blocked") > MOST_BLOCKED, F.col("blocked")).otherwise(0.0)
     seeds = settle(
-        hosts.select(F.concat(F.lit("trust "), "host").alias("node"), F.col("allowed").alias("seed"))
-        .union(hosts.select(F.concat(F.lit("distrust "), "host"), "blocked"))
-        .union(places.where(F.col("place").startswith("block/")).select(F.concat(F.lit("distrust "), "place"), F.lit(1.0)).distinct())
+        moving.select(F.concat(F.lit("trust "), "host").alias("node"), F.col("allowed").alias("seed"), "moving")
+        .union(moving.select(F.concat(F.lit("distrust "), "host"), blocked, "moving"))
+        .union(places.where(F.col("place").startswith("block/")).select(F.concat(F.lit("distrust "), "place"), F.lit(1.0), F.lit(0.0)).distinct())
     )
     scores = seeds.select("node", F.col("seed").alias("score"))
     if not flows.isEmpty():
@@ -114,7 +126,7 @@ def host_scores(hosts: DataFrame, links: DataFrame, places: DataFrame) -> DataFr
             gained = sent.groupBy(F.col("to").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("gained"))
             stepped = settle(
                 seeds.join(gained, "node", "left").join(scores, "node")
-                .select("node", ((1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("gained", F.lit(0.0))).alias("next"), "score")
+                .select("node", ((1 - DAMPING * F.col("moving")) * F.col("seed") + DAMPING * F.coalesce("gained", F.lit(0.0))).alias("next"), "score")
             )
             moved = stepped.agg(F.max(F.abs(F.col("next") - F.col("score")))).first()[0] or 0.0
             scores = stepped.select("node", F.col("next").alias("score"))
@@ -132,7 +144,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule], margin: float = DISTRUST_MA
 
     Returns per page: page_id, host, path, rule (the longest that fits, else
     null), verdict (the rule's; else block if the host's distrust exceeds
-    ``margin`` times its trust, and allow otherwise), trust and distrust.
+    LEAST_DISTRUST and ``margin`` times its trust, and allow otherwise), trust
+    and distrust.
     """
     host, path = host_and_path(F.col("url"))
     links = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK)), lambda link: link_target(link, rules)))
@@ -143,7 +156,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], margin: float = DISTRUST_MA
     )
     named = read.where("host != ''")
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
-    hosts = settle(named.groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
+    hosts = settle(named.groupBy("host").agg(F.count("*").alias("n"), share("allow").alias("allowed"), share("block").alias("blocked")))
     links = (
         named.select(F.col("host").alias("source"), F.explode(F.array_distinct("links.host")).alias("target")).where("source != target")
         .groupBy("source", "target").agg(F.count("*").alias("pages"))
@@ -153,7 +166,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], margin: float = DISTRUST_MA
         .groupBy("source", F.col("link.place").alias("place")).agg(F.count("*").alias("pages"))
     )
     scores = settle(host_scores(hosts, links, places))
-    distrusted = F.coalesce(F.col("distrust") > margin * F.col("trust"), F.lit(False))
+    distrusted = F.coalesce(F.col("distrust") > F.greatest(F.lit(LEAST_DISTRUST), margin * F.col("trust")), F.lit(False))
     return attach(read.drop("links"), scores, "host").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(distrusted, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",

@@ -2,11 +2,15 @@
 
 import os
 import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from headway.llm import licenses, quality_rules, queries, toxicity
+from headway.llm import licenses, quality_model, quality_rules, queries, toxicity
+from headway.llm.common import labelled_sample
 from headway.llm.quality_model import features
 
 # Made up for the tests, as are all texts in this file.
@@ -25,8 +29,8 @@ def test_clauses_weigh_what_is_said():
 
 
 def test_composed_machine_equals_its_parts():
-    parts = (toxicity.negation, toxicity.reported_speech, toxicity.insult, toxicity.threat, toxicity.target)
-    for symbols in ("nit", "rit", "tih", "hnoooti", "itnhrti"):
+    parts = toxicity.PARTS
+    for symbols in ("nit", "rit", "tih", "hnoooti", "itnhrti", "emtchhop", "aemnap"):
         state, states = 0, [0] * len(parts)
         for symbol in symbols:
             state, weight = toxicity.GRAMMAR[state][symbol]
@@ -37,6 +41,42 @@ def test_composed_machine_equals_its_parts():
             assert weight == total
 
 
+def test_ordinary_sentences_are_not_toxic():
+    for learned in ([], ["trash", "worthless", "clown"]):
+        grammar = toxicity.Grammar(learned)
+        for text in (
+            "The trash is collected on Monday.", "You can kill the process with Ctrl-C.", "He isn’t an idiot.", "You can't be stupid.",
+            "Nobody is a moron here.", "You take the trash out.",
+        ):
+            assert grammar.score(text) < 0.5, text
+        for text in ("You are trash.", "I will hurt you", "Ich werde dich töten"):
+            assert grammar.score(text) > 0.5, text
+    assert toxicity.Grammar([]).score("worthless") < 0.5 < toxicity.Grammar(["worthless"]).score("worthless")
+
+
+def test_length_alone_makes_no_text_toxic():
+    score = toxicity.Grammar([]).score
+    assert score("He said idiot. " * 2 + PROSE * 50) < 0.5
+    assert score("You idiot! " + PROSE * 1000) < score("You idiot! " + PROSE * 20) < 0.5 < score("You idiot! " + PROSE)
+    assert score(("You idiot! " + PROSE * 5) * 500) > 0.5
+
+
+def test_learning_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for some in (docs, docs.where("false")):
+        learned, weights = toxicity.learn_insults(some, labels), quality_model.fit_quality(some, labels)
+        scores = some.select(toxicity.toxicity_of(F.col("text"), learned).alias("t"), quality_model.quality_of(F.col("text"), weights).alias("q"))
+        assert {tuple(row) for row in scores.collect()} == ({(0.0, 0.5)} if some is docs else set())
+
+
+def test_sample_of_labelled_texts_is_bounded(spark):
+    docs = spark.range(3000).selectExpr("id % 3 AS doc_id", "concat('text ', id) AS text")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    sample = labelled_sample(docs, labels, "quality", 100)
+    assert sample.count() == 100 and sorted(sample.collect()) == sorted(sample.collect())
+
+
 # about a tenth of the texts labelled toxic hold no insult at all
 @pytest.mark.parametrize("job, label, most_missed", [(queries.document_toxicity, "toxic", 0.15), (queries.document_quality, "quality", 0.05)])
 def test_held_out_labels(spark, job, label, most_missed):
@@ -53,6 +93,41 @@ def test_features_see_repetition_of_any_word():
     assert features(None)[0].tolist() == features("")[0].tolist() == [0]
 
 
+def phrases_by_word(text, phrases):
+    """Every place where the words of a phrase stand in a row."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    return len(words), sorted((i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["CC", "by", "nc", "-", " ", "\n", "apache", "License", "version", "2", "é", "under", "the", "MIT", "license"]), max_size=40))
+def test_phrases_equal_a_search_word_by_word(pieces):
+    text = " ".join(pieces)
+    n, places, _ = licenses.Scanner(licenses.PHRASES).scan(text)
+    assert (n, sorted((p["word"], p["label"]) for p in places)) == phrases_by_word(text, licenses.PHRASES)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 9), st.integers(0, 20)), max_size=25))
+def test_suppression_equals_comparing_all_detections(spans):
+    rules = licenses.signature_rules()[::12]
+    found = [(start, start + size, rules[k % len(rules)]) for start, size, k in spans]
+    kept = []
+    for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label)):
+        if not any(a <= start and end <= b for a, b, _ in kept):
+            kept.append((start, end, rule))
+    key = lambda x: (x[0], x[1], x[2].label)
+    assert sorted(map(key, licenses.outermost(found))) == sorted(map(key, kept))
+
+
+def test_five_megabytes_of_licence_lines_take_seconds():
+    text = "Licensed under the Apache License, Version 2.0. See the MIT license, CC BY-NC.\n" * 65_000
+    began = time.process_time()
+    n, places, detections = licenses.Scanner(licenses.PHRASES).scan(text)
+    assert time.process_time() - began < 30
+    assert n == 65_000 * 15 and len(places) == 2 * 65_000 and len(detections) == 3 * 65_000
+
+
 def test_phrases_and_signatures(spark):
     rows = [
         (1, "Under THE MIT-License, or under the mit license."), (2, "Licensed under the Apache License, Version 2.0"),
@@ -125,6 +200,18 @@ def test_junk_fails_and_prose_passes(spark):
     assert [i for i, good in kept.items() if not good] == [100, 101, 102]
 
 
+def test_junk_has_no_say_in_the_references(spark):
+    junk = " ".join(f"{c}q{i}$$$%%%###" for i, c in enumerate("abcdefghijklmnopqrstuvwxyz" * 2))
+    prose = [(" ".join([*PROSE.split()[i % 9 :], *PROSE.split()[: i % 9], f"w{i}"]), "en") for i in range(200)]
+    rows = prose + [(junk + f" {i}", lang) for i in range(40) for lang in (None, "en", "xx")] + [(" ".join(chr(945 + i) + chr(960 - i) * 9 + chr(955 + i) for i in range(14)) + " Ελληνικά γράμματα." * 3, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    references = quality_rules.language_references(docs)
+    assert references.langs == ["en"]
+    verdict = quality_rules.quality_verdict(F.col("text"), references)
+    found = docs.select(F.col("text").contains("$$$").alias("junk"), verdict["kept"].alias("kept"), verdict["base_failed"].alias("failed")).where("not failed")
+    assert {(row["junk"], row["kept"]) for row in found.collect()} == {(True, False), (False, True)}
+
+
 def test_rare_languages_are_not_judged_by_others(spark):
     greek = " ".join("αβγδεζηθικλμνξοπρστυφχψω"[i % 20 : i % 20 + 4] + "αειου"[i % 5] * (i % 3) for i in range(60))
     russian = [" ".join("абвгдежзиклмнопрстуфхцчшщ"[(i * k) % 20 :][:5] + "аеиоу"[i % 5] * (i % 3) for i in range(60)) for k in range(1, 31)]

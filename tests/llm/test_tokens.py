@@ -11,7 +11,7 @@ from headway.llm.token_counts import count_tokens
 
 PARTS = [
     "a", "b", "the", " ", "  ", "\n", "é", "ß", "世界", "🙂", "ing", "<s>", "▁", "\t", "xxxxxxxxx", "=", "-", "1", "2024", "!!", "\x00", "́",
-    "aaaa", "....", "Σ", "ΟΔΟΣ", "It's", "don't", "<|endoftext|>", "<|startoftext|>", "\xa0", "\x1c", "\x85", ",", ".",
+    "aaaa", "....", "Σ", "ΟΔΟΣ", "It's", "don't", "<|endoftext|>", "<|startoftext|>", "\xa0", "\x1c", "\x85", ",", ".", "İ", "\u0327",
 ]
 
 
@@ -52,6 +52,11 @@ def test_counts_equal_the_library(spark, texts):
         assert (row["n_bytes"], row["n_tokens"], row["over_limit"]) == (len(text.encode()), tokens, tokens > 2048)
 
 
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert count_tokens(docs, _file("word_bpe_49k.json")).count() == digests(encode_texts(docs, _file("piece_bpe_32k.model"))).count() == 0
+
+
 def test_tokenizers_that_keep_white_space_are_refused(spark):
     with pytest.raises(ValueError):
         count_tokens(spark.createDataFrame([], "doc_id long, text string"), _file("byte_bpe_50k.json"))

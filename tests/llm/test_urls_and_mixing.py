@@ -41,6 +41,17 @@ def test_links_to_blocked_places_without_pages_count(spark):
     assert {row["page_id"]: row["verdict"] for row in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block"}
 
 
+def test_a_stray_page_or_link_condemns_no_large_site(spark):
+    sites = [  # made-up hosts
+        *((f"http://shop.net/{i}", "") for i in range(300)), ("http://shop.net/de/1", ""), *((f"http://news.net/{i}", link("bad.com") if i == 7 else "") for i in range(300)),
+        *((f"http://mostly.net/de/{i}", "") for i in range(8)), ("http://mostly.net/en", ""), ("http://bad.com/", ""),
+    ]
+    rules = parse_rules("block net/de/\nblock bad.com/")
+    pages = spark.createDataFrame([(i, *site) for i, site in enumerate(sites)], "page_id long, url string, html string")
+    blocked = {row["host"]: row["n"] for row in judge_pages(pages, rules).where("verdict = 'block'").groupBy("host").agg(F.count("*").alias("n")).collect()}
+    assert blocked == {"shop.net": 1, "mostly.net": 9, "bad.com": 1}
+
+
 def test_no_pages(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
 
@@ -81,6 +92,14 @@ def test_tiny_source_does_not_shrink_the_mix(spark):
     assert found["hot"]["kept"] / found["s1"]["kept"] == pytest.approx(10**0.5, rel=0.02)
 
 
+@pytest.mark.parametrize("doc_id", ["null", "7"])
+def test_rows_without_an_id_of_their_own_are_drawn_apart(spark, doc_id):
+    docs = spark.range(600).selectExpr(f"CAST({doc_id} AS long) AS doc_id", "'some words' AS text", "'a' AS source", "'en' AS lang", "1 AS `meta.url`")
+    taken = mixing.sample_documents(docs)
+    assert taken.columns == docs.columns and 340 < taken.count() < 460
+    assert mixing.mix_documents(docs).where("sampled").count() == taken.count()
+
+
 def test_nothing_to_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixing.mix_documents(docs).count() == mixing.sample_documents(docs).count() == 0
