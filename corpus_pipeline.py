@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import jaccard_join, mixing, piece_encoding, quality_rules, toxicity
-from headway.llm.common import settle
+from headway.llm.common import columns_of, settle
 from headway.llm.queries import TOXIC_FROM
 
 
@@ -38,7 +38,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     rows = settle(docs.withColumn("__row", F.monotonically_increasing_id()))
     keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row")).alias("key"), "text")
     copies = jaccard_join.link_texts(keyed, "key").where(~F.col("kept")).select(F.col("key.row").alias("__row"))
-    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
+    return rows.join(copies, "__row", "left_anti").select(*columns_of(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
