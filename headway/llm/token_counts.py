@@ -50,7 +50,7 @@ class WordLengths(dict):
     def count(self, text: str | None) -> int:
         """Tokens of the whole text, without added begin or end tokens."""
         text = text or ""
-        if not any(x in text for x in ("<|", "Σ", "İ")):  # special strings, final sigmas and dotted capitals depend on case
+        if not any(x in text for x in ("<|", "Σ", "İ", "\u0307")):  # special strings, final sigmas and dots above I depend on case
             text = text.lower() if self.lower else text
         words = Counter(_SPACES.sub(" ", text).split(" "))
         words.pop("", None)

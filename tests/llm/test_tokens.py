@@ -11,7 +11,7 @@ from headway.llm.token_counts import count_tokens
 
 PARTS = [
     "a", "b", "the", " ", "  ", "\n", "é", "ß", "世界", "🙂", "ing", "<s>", "▁", "\t", "xxxxxxxxx", "=", "-", "1", "2024", "!!", "\x00", "́",
-    "aaaa", "....", "Σ", "ΟΔΟΣ", "It's", "don't", "<|endoftext|>", "<|startoftext|>", "\xa0", "\x1c", "\x85", ",", ".", "İ", "\u0327",
+    "aaaa", "....", "Σ", "ΟΔΟΣ", "It's", "don't", "<|endoftext|>", "<|startoftext|>", "\xa0", "\x1c", "\x85", ",", ".", "İ", "I", "\u0307", "\u0327",
 ]
 
 
