@@ -4,14 +4,14 @@ Points are two double columns.  Polygons use the nested layout of
 :mod:`headway.functions.wkb` (parts -> rings -> vertices).  Reprojection and
 the containment test are built-in expressions (arithmetic and higher-order
 array functions), so they run in the JVM; only WKB decoding and encoding, which
-need byte-level work, run in Python tasks over Arrow batches.
-
-The spatial join is keyed by a square grid: each polygon is copied to the
-grid cells its parts' bounding boxes touch, each point falls in exactly one
-cell, and an equi-join on the cell replaces a nested-loop theta join.  A
-point therefore meets each polygon at most once, and the exact test runs
-only on pairs whose boxes overlap.  Neither side needs to be broadcast; a
-dense cell is a skewed join key that adaptive execution splits.
+need byte-level work, and the grid over polygons run in Python tasks over Arrow
+batches, once per polygon.
+
+The spatial join is keyed by a square grid (:mod:`headway.operators.cells`):
+each point falls in exactly one cell, and an equi-join on the cell replaces a
+nested-loop theta join.  A point therefore meets each polygon at most once, and
+is tested only against the edges in its cell.  Neither side needs to be
+broadcast; crowded cells are cut up before the join.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from headway.functions import wkb
 from headway.functions.parse import strict_int
 from headway.functions.rd import RD_NEW, WGS84, check_transform, rd_xy
+from headway.operators.cells import crowded_cells, place_points, polygon_cells, within_parts
 
 DEFAULT_CELL_SIZE = 2000.0  # grid cell side in RD metres
 ZONE_KEYS = ("buurtcode", "buurtnaam", "wijkcode", "gemeentecode", "gemeentenaam")
@@ -224,110 +225,6 @@ def clean_zones(zones_raw: DataFrame, srid: int = RD_NEW, keys: Sequence[str] =
 
 # Point in polygon
 
-def _crossings(ring: Column, px: Column, py: Column) -> Column:
-    """Ray crossings to +x of a closed ring (half-open rule at vertices)."""
-    n = F.size(ring)
-    idx = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def step(acc, i):
-        a = ring[i - 1]
-        b = ring[i]
-        straddles = (a["y"] > py) != (b["y"] > py)
-        # The divisor is null unless the edge straddles the ray, so a
-        # horizontal edge never divides by zero.
-        x_at = a["x"] + (py - a["y"]) * (b["x"] - a["x"]) / F.when(straddles, b["y"] - a["y"])
-        return acc + F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
-
-    return F.aggregate(idx, F.lit(0), step)
-
-
-def _on_edge(ring: Column, px: Column, py: Column) -> Column:
-    """True when the point lies exactly on a segment of the ring."""
-    n = F.size(ring)
-    idx = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def touches(i):
-        a = ring[i - 1]
-        b = ring[i]
-        collinear = (b["x"] - a["x"]) * (py - a["y"]) == (b["y"] - a["y"]) * (px - a["x"])
-        within = (
-            px.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"]))
-            & py.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"]))
-        )
-        return collinear & within
-
-    return F.exists(idx, touches)
-
-
-def point_in_part(part: Column, px: Column, py: Column) -> Column:
-    """Strict containment in one polygon (rings: exterior then holes).
-
-    Odd crossings over all rings means inside, which handles holes and
-    concave outlines; a point on any edge or vertex is outside.
-    """
-    crossings = F.aggregate(part, F.lit(0), lambda acc, r: acc + _crossings(r, px, py))
-    on_edge = F.exists(part, lambda r: _on_edge(r, px, py))
-    return (F.pmod(crossings, F.lit(2)) == 1) & ~on_edge
-
-
-def _box(part: Column) -> Column:
-    xs = F.transform(F.flatten(part), lambda v: v["x"])
-    ys = F.transform(F.flatten(part), lambda v: v["y"])
-    return F.struct(
-        F.array_min(xs).alias("minx"),
-        F.array_max(xs).alias("maxx"),
-        F.array_min(ys).alias("miny"),
-        F.array_max(ys).alias("maxy"),
-    )
-
-
-def _cell_index(v: Column, cell_size: float) -> Column:
-    return F.floor(v / F.lit(cell_size)).cast("long")
-
-
-def polygon_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, column: str = "geometry") -> DataFrame:
-    """Copy each polygon to every grid cell its parts' boxes touch.
-
-    Output has the polygon's other columns, ``cell_x``/``cell_y`` and
-    ``parts``: the parts (with their boxes) that touch that cell.  No
-    shuffle: the work is per row.
-    """
-    others = [c for c in polygons.columns if c != column]
-    boxed = polygons.filter(F.col(column).isNotNull()).select(
-        *others,
-        F.filter(
-            F.transform(F.col(column)["polygons"], lambda p: F.struct(p.alias("rings"), _box(p).alias("box"))),
-            lambda p: F.size(p["rings"]) > 0,
-        ).alias("parts"),
-    )
-
-    def cells_of(p: Column) -> Column:
-        b = p["box"]
-        xs = F.sequence(_cell_index(b["minx"], cell_size), _cell_index(b["maxx"], cell_size))
-        ys = F.sequence(_cell_index(b["miny"], cell_size), _cell_index(b["maxy"], cell_size))
-        return F.flatten(F.transform(xs, lambda i: F.transform(ys, lambda j: F.struct(i.alias("x"), j.alias("y")))))
-
-    cells = boxed.select(
-        *others,
-        "parts",
-        F.explode(F.array_distinct(F.flatten(F.transform(F.col("parts"), cells_of)))).alias("cell"),
-    )
-    lo_x = F.col("cell")["x"] * F.lit(cell_size)
-    lo_y = F.col("cell")["y"] * F.lit(cell_size)
-    return cells.select(
-        *others,
-        F.col("cell")["x"].alias("cell_x"),
-        F.col("cell")["y"].alias("cell_y"),
-        F.filter(
-            "parts",
-            lambda p: (p["box"]["minx"] < lo_x + F.lit(cell_size))
-            & (p["box"]["maxx"] >= lo_x)
-            & (p["box"]["miny"] < lo_y + F.lit(cell_size))
-            & (p["box"]["maxy"] >= lo_y),
-        ).alias("parts"),
-    )
-
-
 def join_points_within(
     points: DataFrame,
     polygons: DataFrame,
@@ -346,22 +243,11 @@ def join_points_within(
     """
     if cell_size <= 0:
         raise ValueError("cell_size must be positive")
-    cells = polygon_cells(polygons, cell_size, column)
-    keyed = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
-        {"cell_x": _cell_index(F.col(x), cell_size), "cell_y": _cell_index(F.col(y), cell_size)}
-    )
-    px, py = F.col(x), F.col(y)
-    joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
-    hit = F.exists(
-        F.col("parts"),
-        lambda p: (p["box"]["minx"] < px)
-        & (px < p["box"]["maxx"])
-        & (p["box"]["miny"] < py)
-        & (py < p["box"]["maxy"])
-        & point_in_part(p["rings"], px, py),
-    )
+    crowded = crowded_cells(points, cell_size, x, y)
+    cells = polygon_cells(polygons, cell_size, crowded, column)
+    joined = place_points(points, cell_size, crowded, x, y).join(cells, ["cell_x", "cell_y", "cell_part"], "inner")
     polygon_cols = [c for c in polygons.columns if c != column]
-    return joined.filter(hit).select(*points.columns, *[c for c in polygon_cols if c not in points.columns])
+    return joined.filter(within_parts(F.col(x), F.col(y))).select(*points.columns, *[c for c in polygon_cols if c not in points.columns])
 
 
 def assign_stops_to_zones(

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.cells import NOWHERE
 from headway.operators.geo import join_points_within
 
 CELL_SIZE = 1000.0
 
 
 def _cell(v: Column) -> Column:
-    return F.floor(v / F.lit(CELL_SIZE)).cast("long")
+    return F.coalesce(F.floor(v / F.lit(CELL_SIZE)).cast("long"), F.lit(NOWHERE))
 
 
 def _edges(polygons: DataFrame, key: str) -> DataFrame:
@@ -45,7 +46,7 @@ def points_near(points: DataFrame, polygons: DataFrame, reach: float, point_key:
     in metres.  All parts of a polygon belong to it and holes don't; points
     without coordinates are near nothing.
     """
-    spots = points.where("x IS NOT NULL AND y IS NOT NULL").select(point_key, "x", "y").distinct()
+    spots = points.select(point_key, "x", "y").distinct()
     inside = join_points_within(spots, polygons.select(polygon_key, "geometry")).select(polygon_key, point_key)
     span = lambda a, b: F.sequence(_cell(F.least(a, b) - reach), _cell(F.greatest(a, b) + reach))
     edges = (

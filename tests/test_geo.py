@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.functions import wkb
-from headway.operators import geo
+from headway.operators import cells, geo
 
 CONTROL_POINTS = [
     # place, lon, lat, RD x, RD y
@@ -158,6 +158,25 @@ def test_join_equals_brute_force_at_any_cell_size(spark, seed):
         assert spark_pairs(spark, points, zones, cell) == want
 
 
+def test_crowded_cells_are_cut_up(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CROWD", 20)
+    rng = np.random.default_rng(5)
+    zones = [(i, geometry([_star(rng, 100 + 7 * i, 100 + 5 * i, 60, 9), _star(rng, 100 + 7 * i, 100 + 5 * i, 10, 5)])) for i in range(6)]
+    points = [tuple(p) for p in rng.normal(110, 30, (600, 2))] + [(0.0, 0.0), (100.0, 100.0)]
+    split = cells.crowded_cells(points_df(spark, points), 100.0)
+    assert len(split) >= 3 and max(split.values()) > 4
+    placed = cells.place_points(points_df(spark, points), 100.0, split).groupBy("cell_x", "cell_y", "cell_part").count()
+    assert placed.agg(F.max("count")).first()[0] < 60
+    assert spark_pairs(spark, points, zones, 100.0) == brute_pairs(points, zones)
+
+
+def test_no_outline_is_copied_whole(spark):
+    circle = ring(*[(1000 * math.cos(a), 1000 * math.sin(a)) for a in np.linspace(0, 2 * math.pi, 2000)])
+    held = cells.polygon_cells(zones_df(spark, [(1, geometry([circle]))]), 100.0)
+    assert held.selectExpr("size(parts[0].edges) AS n").agg(F.max("n"), F.sum("n")).first()[0] < 120
+    assert held.where("size(parts[0].edges) = 0 AND parts[0].inside").count() > 200
+
+
 def test_join_plans_as_an_equi_join(spark):
     joined = geo.join_points_within(points_df(spark, [(1, 1)]), zones_df(spark, EDGE_ZONES), 10.0)
     plan = joined._jdf.queryExecution().executedPlan().toString()
