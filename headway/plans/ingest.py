@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import staging
 from headway.operators.audit import table_row_counts
-from headway.operators.clip import clip_feed, clipped_stop_times as clip_calls, clipped_trips as clip_trips
+from headway.operators.clip import clipped_stop_times as clip_calls, clipped_trips as clip_trips
 from headway.plans.sql_parts import inside_box_sql
-from headway.sources.feed import load_feed
+from headway.sources.feed import as_text, load_feed
 from headway.sources.store import TableStore
-from headway.sources.tables import FEED_TABLES, Feed, read_feed, read_table
+from headway.sources.tables import FEED_TABLES, read_feed, read_table
 
 
 def feed_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -72,18 +72,19 @@ LOAD_RAW_FEED_SQL = "\nUNION ALL\n".join(
 
 
 def load_clipped_feed_into(spark: SparkSession, base: str, store: TableStore) -> DataFrame:
-    """Load all five tables, then replace stops, calls and trips by their clipped versions."""
-    load_feed(spark, base, store)
-    loaded = Feed(**{name: store.read(name) for name in FEED_TABLES})
-    clipped = clip_feed(loaded)
+    """Load all five tables, of stops, calls and trips only what the regional box keeps.
+
+    The national calls are read once to be clipped and once to be counted, but
+    never stored.
+    """
+    raw = {name: as_text(table) for name, table in read_feed(spark, base).tables().items()}
+    store.write("load_audit", table_row_counts(raw))
     # Each clipped table is written before the next is derived from it.
-    stops = store.write("stops", clipped.stops)
-    stop_times = store.write("stop_times", clip_calls(loaded.stop_times, stops))
-    trips = store.write("trips", clip_trips(loaded.trips, stop_times))
-    final = {"stops": stops, "stop_times": stop_times, "trips": trips,
-             "routes": loaded.routes, "calendar_dates": loaded.calendar_dates}
-    counts = store.write("clip_audit", table_row_counts(final))
-    return counts
+    stops = store.write("stops", staging.filter_bbox(raw["stops"]))
+    stop_times = store.write("stop_times", clip_calls(raw["stop_times"], stops))
+    trips = store.write("trips", clip_trips(raw["trips"], stop_times))
+    whole = {name: store.write(name, raw[name]) for name in ("routes", "calendar_dates")}
+    return store.write("clip_audit", table_row_counts({"stops": stops, "stop_times": stop_times, "trips": trips, **whole}))
 
 
 def load_clipped_feed(spark: SparkSession, base: str) -> DataFrame:

@@ -4,13 +4,13 @@
 it: per stop_id, the set of rows is fingerprinted (row count and two
 order-independent sums of row hashes, so no group is ever collected into one
 place), and only stop_ids whose fingerprint changed are replaced, inserted or
-deleted.  When nothing changed no new version is written, so merging the same
-feed twice changes nothing.  The stored table is bucketed by a hash of the
-key, and a merge rewrites only the buckets that hold a changed key.
+deleted.  When nothing changed nothing is written, so merging the same feed
+twice changes nothing.
 
 :func:`snapshot_service_levels` keeps the full history instead: each row is
 valid from the feed version that introduced it until the version that
-changed or removed it (a type-2 slowly changing dimension).
+changed or removed it (a type-2 slowly changing dimension).  A new version
+writes the rows that it begins and those that it ends, no others.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import staging
-from headway.operators.upsert import DEFAULT_BUCKETS, bucket_of
 from headway.plans.models import Models
-from headway.sources.store import TableStore
+from headway.sources.store import ChangeLog, TableStore, settle
 from headway.sources.tables import read_feed
 
 STOP_LEVEL_COLUMNS = (
@@ -62,39 +61,28 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str
     return both.filter(~same).select(F.coalesce(F.col("k"), F.col("k2")).alias(key), change.alias("change"))
 
 
-def merge_service_levels(
-    store: TableStore, table: str, current: DataFrame, key: str = "stop_id", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_service_levels(store: TableStore, table: str, current: DataFrame, key: str = "stop_id") -> DataFrame:
     """Upsert ``current`` into the stored ``table`` by ``key``, with deletes.
 
-    The stored table is bucketed by a hash of the key; only buckets holding a
-    changed key are rewritten.  Returns the stored table after the merge and
-    records the counts of inserted, updated and deleted keys in
+    Only the rows of changed keys are written.  Returns the stored table after
+    the merge and records the counts of inserted, updated and deleted keys in
     ``<table>_merge_log``.
     """
     columns = list(current.columns)
-    current = store.write(f"{table}_incoming", current)  # computed once, read for keys and for rows
-    buckets = store.bucket_count(table, buckets)
-    old = store.read(table).select(*columns) if store.exists(table) else current.limit(0)
-    changes = store.write(f"{table}_changes", changed_keys(old, current, key, columns))
+    current = settle(current)  # computed once, read for keys and for rows
+    log = ChangeLog(store, table, [key])
+    old = log.read() if store.exists(table) else current.limit(0)
+    changes = settle(changed_keys(old, current, key, columns))
     summary = changes.groupBy().agg(
         F.count_if(F.col("change") == "insert").alias("inserted"),
         F.count_if(F.col("change") == "update").alias("updated"),
         F.count_if(F.col("change") == "delete").alias("deleted"),
     )
-    counts = summary.first()
-    if counts["inserted"] + counts["updated"] + counts["deleted"] == 0:
+    if changes.isEmpty():
         return old
-    changes = changes.withColumn("bucket", bucket_of([key], buckets))
-    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # at most ``buckets`` values
-    keys = changes.select(key)
-    old_part = store.read_buckets(table, touched).select(*columns) if store.exists(table) else old
-    kept = old_part.join(keys, _key_eq(old_part, keys, key), "left_anti")
-    replaced = current.join(keys, _key_eq(current, keys, key), "left_semi")
-    rows = kept.unionByName(replaced.select(*columns)).withColumn("bucket", bucket_of([key], buckets))
-    store.write_buckets(table, rows, "bucket", touched, buckets)
+    log.apply(current.join(changes, _key_eq(current, changes, key), "left_semi"), removed=changes.where("change = 'delete'"))
     store.write(f"{table}_merge_log", summary)
-    return store.read(table).select(*columns)
+    return log.read().select(*columns)
 
 
 def merge_stop_service_levels(spark: SparkSession, base: str) -> DataFrame:
@@ -130,28 +118,26 @@ def snapshot(store: TableStore, table: str, current: DataFrame, version: DataFra
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
+    if start is None:
+        raise ValueError("the feed has no active dates, so its version has no beginning")
+    log = ChangeLog(store, table, [key, "feed_version"])
     if not store.exists(table):
-        return store.write(table, new_rows)
-    history = store.read(table)
+        log.apply(new_rows)
+        return log.read()
+    history = log.read()
     past = history.agg(F.max("valid_from").alias("latest"), F.count_distinct(F.when(F.col("valid_from") == F.lit(start), F.col("feed_version"))).alias("same")).first()
-    if start < past["latest"]:
+    if past["latest"] is not None and start < past["latest"]:
         raise ValueError(f"feed version {label} begins before the stored version of {past['latest']}: apply feeds in order")
     live = history.filter(F.col("is_current"))
-    closed = history.filter(~F.col("is_current"))
-    changes = store.write(f"{table}_changes", changed_keys(live.select(*columns), current, key, columns).select(key))
+    changes = settle(changed_keys(live.select(*columns), current, key, columns).select(key))
     if changes.isEmpty():
         return history
     if past["same"]:  # reissued with the same first date: a version of its own, replacing what it changes
         new_rows = new_rows.withColumn("feed_version", F.lit(f"{label}.{past['same'] + 1}"))
-    touched_live = live.join(changes, _key_eq(live, changes, key), "left_semi")
-    untouched_live = live.join(changes, _key_eq(live, changes, key), "left_anti")
-    ended = touched_live.withColumns({"valid_to": F.lit(start).cast("date"), "is_current": F.lit(False)})
+    ended = live.join(changes, _key_eq(live, changes, key), "left_semi").withColumns({"valid_to": F.lit(start).cast("date"), "is_current": F.lit(False)})
     started = new_rows.join(changes, _key_eq(new_rows, changes, key), "left_semi")
-    cols = [*columns, *HISTORY_EXTRA]
-    return store.write(
-        table, closed.select(*cols).unionByName(ended.select(*cols)).unionByName(untouched_live.select(*cols))
-        .unionByName(started.select(*cols))
-    )
+    log.apply(ended.unionByName(started))
+    return log.read()
 
 
 def snapshot_service_levels(spark: SparkSession, base: str) -> DataFrame:

@@ -1,42 +1,29 @@
-"""A versioned table store on a shared filesystem.
+"""Tables kept on a shared filesystem, written by Spark's own Parquet writer.
 
-Each table is a folder.  A write puts the complete table into a fresh
-version folder, and only then records a numbered commit marker naming it.
-Readers take the highest commit, so a reader never sees a half-written
-table, a job stopped part-way leaves the previous version in force, and a
-rerun produces an identical new version.  Nothing is ever deleted: replacing a table is adding a version.  A *tombstone* commit marks
-a table as absent (for example when its input file was missing), so no stale
-table is read under its name.
+Every write goes to a fresh folder of its table.  Spark ends a complete write
+with a ``_SUCCESS`` file, and that file is the commit: readers take the last
+folder that has one.  So they never see a half-written table, a job stopped
+part-way leaves the previous version in force, and a rerun adds an equal
+version.  Nothing is ever deleted.  Each table has one writer at a time.
 
-Layout::
-
-    <root>/<table>/v<seq>-<token>/part-*.parquet
-    <root>/<table>/_commits/<seq>          (text: version folder or "-absent-")
-
-A *bucketed* table is split by a hash-bucket column.  A write replaces only
-the buckets it names: their rows go to a fresh version folder, and the commit
-records a manifest that points untouched buckets at the folders of earlier
-versions.  An upsert that touches a few buckets therefore rewrites those
-buckets only, however large the table is.
-
-Paths go through Hadoop's FileSystem API, so any filesystem Spark can write
-to works (local folders in tests, object stores or HDFS on a cluster).
+A :class:`ChangeLog` is a table kept as its changes, so that an update writes no
+more than what it changes, however large the table is.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_ABSENT = "-absent-"
-_BUCKETED = "buckets:"
-_BUCKET_DIR = "__bucket"
+#: Kinds of folders: a whole table, changes to what came before, and a table that is absent.
+WHOLE, CHANGES, ABSENT = "whole", "changes", "absent"
+#: After so many changes a table is written whole again.
+MOST_CHANGES = 32
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -60,14 +47,20 @@ def storage_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a table of its own in the shared folder and read it back."""
+    path = f"{storage_root(df.sparkSession)}/settled/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @classmethod
@@ -83,170 +76,92 @@ class TableStore:
         return cls(spark, root)
 
     def path(self, name: str) -> str:
-        """A folder under the store for things other than versioned tables."""
-        return f"{self.root}/{name}"
-
-    def _table(self, name: str) -> str:
+        """A folder under the store."""
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> list[int]:
-        path = self._Path(f"{self._table(name)}/_commits")
-        if not self._fs.exists(path):
-            return []
-        out = []
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            # an empty marker is what a stop during a commit can leave behind
-            if base.isdigit() and status.getLen() > 0:
-                out.append(int(base))
-        return sorted(out)
-
-    def _next(self, name: str) -> int:
-        """The number of the next commit: past all markers, empty ones too."""
-        path = self._Path(f"{self._table(name)}/_commits")
-        names = [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
-        return max((int(n) for n in names if n.isdigit()), default=0) + 1
-
-    def _read_marker(self, name: str, seq: int) -> str:
-        stream = self._fs.open(self._Path(f"{self._table(name)}/_commits/{seq:08d}"))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _commit(self, name: str, value: str) -> None:
-        seq = self._next(name)
-        draft = self._Path(f"{self._table(name)}/_commits/draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(value.encode("utf-8")))
-        finally:
-            out.close()
-        # only a complete marker gets a number
-        if not self._fs.rename(draft, self._Path(f"{self._table(name)}/_commits/{seq:08d}")):
-            raise RuntimeError(f"another job has committed version {seq} of table {name!r}")
-
-    def _marker(self, name: str) -> str | None:
-        commits = self._commits(name)
-        if not commits:
-            return None
-        value = self._read_marker(name, commits[-1])
-        return None if value == _ABSENT else value
-
-    def current_version(self, name: str) -> str | None:
-        """Path (or bucket manifest) of the table's committed version, or None if absent."""
-        value = self._marker(name)
-        if value is None:
-            return None
-        if value.startswith(_BUCKETED):
-            return value
-        return f"{self._table(name)}/{value}"
+    def _folders(self, name: str) -> list[str]:
+        """All folders of a table, complete or not, the last one first."""
+        path = self._Path(self.path(name))
+        return sorted((s.getPath().getName() for s in self._fs.listStatus(path)), reverse=True) if self._fs.exists(path) else []
+
+    def _new_folder(self, name: str, kind: str) -> str:
+        last = next(iter(self._folders(name)), "0")
+        return f"{self.path(name)}/{int(last.split('-')[0]) + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def versions(self, name: str) -> list[str]:
+        """The complete folders that make up the table, the last one first: changes, and what they changed."""
+        found = []
+        for folder in self._folders(name):
+            if self._fs.exists(self._Path(f"{self.path(name)}/{folder}/_SUCCESS")):
+                kind = folder.split("-")[1]
+                if kind != ABSENT:
+                    found.append(f"{self.path(name)}/{folder}")
+                if kind != CHANGES:
+                    break
+        return found
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return bool(self.versions(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, kind: str = WHOLE) -> DataFrame:
         """Write ``df`` in full as the table's new version and return it read back."""
-        seq = self._next(name)
-        folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._table(name)}/{folder}")
-        self._commit(name, folder)
-        return self.read(name)
-
-    def write_bucketed_table(self, name: str, df: DataFrame, keys, buckets: int) -> DataFrame:
+        folder = self._new_folder(name, kind)
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def write_bucketed_table(self, name: str, df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
         """Write ``df`` as a new version bucketed by ``keys`` and return it as a bucketed table.
 
-        The files go to a fresh version folder of this store, registered in
-        the session catalog as an external bucketed table, so joins and
-        aggregations on ``keys`` between tables bucketed alike need no
-        shuffle.  Readers in later sessions see a plain version folder.
+        It is an external table of the session catalog, so joins and
+        aggregations on ``keys`` between tables bucketed alike need no shuffle.
         """
-        seq = self._next(name)
-        token = uuid.uuid4().hex[:12]
-        folder = f"v{seq:08d}-{token}"
-        scope = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
-        table = f"headway_{scope}_{name}_{seq:08d}_{token}"
+        folder, table = self._new_folder(name, WHOLE), f"headway_{name}_{uuid.uuid4().hex}"
         # Repartitioning by the keys first makes each bucket one file, not one per task.
-        (df.repartition(buckets, *[F.col(k) for k in keys]).write.mode("errorifexists").bucketBy(buckets, *keys)
-           .option("path", f"{self._table(name)}/{folder}").saveAsTable(table))
-        self._commit(name, folder)
+        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", folder).saveAsTable(table)
         return self.spark.table(table)
 
     def mark_absent(self, name: str) -> None:
-        """Record that the table has no current version."""
-        self._commit(name, _ABSENT)
+        """Record that the table is missing now, so that no stale one is read under its name."""
+        self.write(name, self.spark.range(0), ABSENT)
 
     def read(self, name: str) -> DataFrame:
-        value = self._marker(name)
-        if value is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        if value.startswith(_BUCKETED):
-            return self.read_buckets(name)
-        return self.spark.read.parquet(f"{self._table(name)}/{value}")
-
-    # Bucketed tables
-
-    def _manifest(self, name: str) -> dict | None:
-        value = self._marker(name)
-        if value is None or not value.startswith(_BUCKETED):
-            return None
-        return json.loads(value[len(_BUCKETED):])
-
-    def read_buckets(self, name: str, buckets=None) -> DataFrame:
-        """Rows of a bucketed table, optionally only of the given buckets."""
-        manifest = self._manifest(name)
-        if manifest is None:
-            raise FileNotFoundError(f"table {name!r} is not a bucketed table under {self.root}")
-        struct = StructType.fromJson(manifest["schema"])
-        wanted = manifest["buckets"] if buckets is None else {
-            str(b): manifest["buckets"][str(b)] for b in buckets if str(b) in manifest["buckets"]
-        }
-        paths = [f"{self._table(name)}/{rel}" for rel in wanted.values()]
-        if not paths:
-            return self.spark.createDataFrame([], struct)
-        return self.spark.read.schema(struct).parquet(*paths)
-
-    def bucket_count(self, name: str, wanted: int) -> int:
-        """How many buckets the stored table has; ``wanted`` if it is new."""
-        return (self._manifest(name) or {}).get("count", wanted)
-
-    def write_buckets(self, name: str, df: DataFrame, bucket: str, buckets, count: int) -> DataFrame:
-        """Replace ``buckets`` of table ``name`` by the rows of ``df`` (all within them).
-
-        ``bucket`` is the column holding each row's bucket number, out of
-        ``count``; a stored table keeps its count.  Buckets
-        named but without rows become empty.  Returns the replaced buckets
-        read back.
-        """
-        buckets = sorted({int(b) for b in buckets})
-        manifest = self._manifest(name) or {"schema": None, "buckets": {}, "count": count}
-        if manifest["count"] != count:
-            raise ValueError(f"table {name!r} has {manifest['count']} buckets, not {count}")
-        seq = self._next(name)
-        folder = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
-        # One task writes each bucket, so a bucket is one file, not one per task.
-        (df.withColumn(_BUCKET_DIR, F.col(bucket)).repartition(F.col(_BUCKET_DIR)).write.mode("errorifexists")
-           .partitionBy(_BUCKET_DIR).parquet(f"{self._table(name)}/{folder}"))
-        written = set()
-        base = self._Path(f"{self._table(name)}/{folder}")
-        for status in self._fs.listStatus(base):
-            part = status.getPath().getName()
-            if part.startswith(f"{_BUCKET_DIR}="):
-                written.add(int(part.split("=", 1)[1]))
-        for b in buckets:
-            if b in written:
-                manifest["buckets"][str(b)] = f"{folder}/{_BUCKET_DIR}={b}"
-            else:
-                manifest["buckets"].pop(str(b), None)
-        manifest["schema"] = json.loads(df.schema.json())
-        self._commit(name, _BUCKETED + json.dumps(manifest, sort_keys=True))
-        return self.read_buckets(name, buckets)
+        """The last version of a table that is written whole."""
+        folders = self.versions(name)
+        if not folders:
+            raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
+        return self.spark.read.parquet(folders[0])
+
+
+class ChangeLog:
+    """A stored table whose updates replace all rows of the groups they name.
+
+    ``keys`` tell groups apart; null is a value like any other.  Repeating an
+    update changes nothing, so a job that was stopped can simply apply it again.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str]):
+        self.store, self.name, self.keys = store, name, list(keys)
+
+    def apply(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace the groups of ``rows`` by these rows, and drop the groups with the keys in ``removed``."""
+        entry = rows.withColumn("__removed", F.lit(False))
+        if removed is not None:
+            entry = entry.unionByName(removed.select(*self.keys, F.lit(True).alias("__removed")), allowMissingColumns=True)
+        before = self.store.versions(self.name)
+        self.store.write(self.name, entry.withColumn("__change", F.lit(len(before))), CHANGES if before else WHOLE)
+        if len(before) >= MOST_CHANGES:
+            self.store.write(self.name, self.read().withColumns({"__removed": F.lit(False), "__change": F.lit(0)}))
+
+    def read(self) -> DataFrame:
+        """The table as it is after all updates."""
+        folders = self.store.versions(self.name)
+        if not folders:
+            raise FileNotFoundError(f"table {self.name!r} has no complete version under {self.store.root}")
+        rows = self.store.spark.read.parquet(*folders)
+        if len(folders) > 1:
+            last = F.max("__change").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("__last", last).where("__change = __last").drop("__last")
+        return rows.where("NOT __removed").drop("__removed", "__change")
 
 
 def write_table(df: DataFrame, store: TableStore, name: str) -> DataFrame:

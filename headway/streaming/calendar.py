@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.rates import days_per_week_hundredths, from_hundredths
 from headway.operators import staging
-from headway.sources.store import TableStore
-from headway.operators.upsert import DEFAULT_BUCKETS, upsert_buckets
+from headway.sources.store import ChangeLog, TableStore
 from headway.streaming.common import run_to_completion, stream_table
 
 CALENDAR_COLUMNS = ("service_id", "total_service_days", "service_start_date", "service_end_date", "days_per_week")
@@ -31,13 +30,17 @@ def with_rate(per_service: DataFrame) -> DataFrame:
     )
 
 
+def stored_calendar(store: TableStore) -> ChangeLog:
+    """The service calendar as the stream has left it."""
+    return ChangeLog(store, "service_calendar", ["service_id"])
+
+
 def start_service_calendar(
-    calendar_raw_stream: DataFrame, store: TableStore, checkpoint: str, buckets: int = DEFAULT_BUCKETS
+    calendar_raw_stream: DataFrame, store: TableStore, checkpoint: str
 ):
     """Start the streaming query; returns the running StreamingQuery.
 
-    The stored calendar is bucketed by service, so a micro-batch rewrites
-    only the buckets of the services it changed.
+    A micro-batch writes only the services that it changed.
     """
     active = staging.active_service_dates(calendar_raw_stream)
     per_service = active.groupBy("service_id").agg(
@@ -47,7 +50,7 @@ def start_service_calendar(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(store, "service_calendar", with_rate(batch), ["service_id"], ["service_id"], buckets)
+        stored_calendar(store).apply(with_rate(batch))
 
     return (
         per_service.writeStream.outputMode("update")
@@ -67,4 +70,4 @@ def stream_service_calendar(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame(
             [], "service_id string, total_service_days bigint, service_start_date date, "
             "service_end_date date, days_per_week double")
-    return store.read("service_calendar").select(*CALENDAR_COLUMNS)
+    return stored_calendar(store).read().select(*CALENDAR_COLUMNS)

@@ -4,8 +4,8 @@ Calls stream in (any order, any batch sizes); trips, routes and the service
 calendar are static reference tables, joined once into a per-trip table that
 is stored before the stream starts.  Streaming state holds a call count per
 fact key and route; each micro-batch upserts the changed counts into a stored
-per-route table and rewrites the fact table from it.  After the whole input
-has arrived the fact table equals the batch ``departure_facts``.
+per-route table, which readers sum up to the fact table.  After the whole input
+has arrived it equals the batch ``departure_facts``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from headway.functions.rates import from_hundredths, to_hundredths
 from headway.operators import service as svc
 from headway.operators import staging
-from headway.sources.store import TableStore
+from headway.sources.store import ChangeLog, TableStore
 from headway.sources.tables import read_feed
-from headway.operators.upsert import DEFAULT_BUCKETS, bucket_of, upsert_buckets
 from headway.streaming.common import run_to_completion, stream_table
 
 ROUTE_KEYS = (*svc.FACT_KEYS, "route_id")
@@ -40,24 +39,28 @@ def facts_from_route_counts(per_route: DataFrame) -> DataFrame:
     )
 
 
+def _route_counts(store: TableStore) -> ChangeLog:
+    return ChangeLog(store, "route_counts", ROUTE_KEYS)
+
+
+def stored_facts(store: TableStore) -> DataFrame:
+    """The fact table as the stream has left it."""
+    return facts_from_route_counts(_route_counts(store).read())
+
+
 def start_departure_facts(
-    calls_raw_stream: DataFrame, trips_per_service: DataFrame, store: TableStore, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    calls_raw_stream: DataFrame, trips_per_service: DataFrame, store: TableStore, checkpoint: str
 ):
     """Start the streaming query; returns the running StreamingQuery.
 
-    Both stored tables are bucketed by the fact key, so a micro-batch
-    rewrites only the buckets whose groups it changed.
+    A micro-batch writes only the counts that it changed.
     """
     calls = staging.clean_stop_times(calls_raw_stream).select("trip_id", "stop_id")
     events = calls.join(trips_per_service, "trip_id", "inner")
     counts = events.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("calls"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        count = store.bucket_count("route_counts", buckets)
-        merged, touched = upsert_buckets(store, "route_counts", batch, ROUTE_KEYS, svc.FACT_KEYS, count)
-        facts = facts_from_route_counts(merged).withColumn("bucket", bucket_of(svc.FACT_KEYS, count))
-        store.write_buckets("departure_facts", facts, "bucket", touched, count)
+        _route_counts(store).apply(batch)
 
     return (
         counts.writeStream.outputMode("update")
@@ -85,10 +88,10 @@ def stream_departure_facts(spark: SparkSession, base: str) -> DataFrame:
     )
     query = start_departure_facts(stream_table(spark, base, "stop_times"), per_trip, store, store.path("_checkpoint"))
     run_to_completion(query)
-    if not store.exists("departure_facts"):
+    if not store.exists("route_counts"):
         empty = spark.createDataFrame(
             [], "stop_id string, service_id string, route_category string, days_per_week double, "
             "route_id string, calls long"
         )
         return facts_from_route_counts(empty)
-    return store.read("departure_facts").drop("bucket")
+    return stored_facts(store)

@@ -1,6 +1,7 @@
 """Odd values, interrupted commits and folders at URIs."""
 
 import datetime
+import shutil
 import os
 
 import pytest
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from headway.functions.parse import decimal_or_null
 from headway.operators import staging
 from headway.operators.service import approx_distinct_routes_per_stop
-from headway.operators.upsert import upsert_buckets
 from headway.plans import service, versions
 from headway.sources.csv import scan_text_csv
-from headway.sources.store import TableStore
+from headway.sources.store import ChangeLog, TableStore
 from headway.streaming.calendar import stream_service_calendar
 from headway.streaming.facts import stream_departure_facts
 from headway.streaming.violations import stream_stop_time_violations, violation_reason
@@ -43,17 +43,25 @@ def test_streams_read_folders_at_uris(spark, split_feed):
 def test_interrupted_commit_loses_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     store.write("t", spark.range(50))
-    (tmp_path / "store/t/_commits/00000002").touch()  # a marker that was created but never filled
+    for stopped in ("00000002-whole-a", "00000003-changes-b"):  # what jobs stopped during a write leave behind
+        (tmp_path / "store/t" / stopped).mkdir()
+        shutil.copy(next((tmp_path / "store/t").glob("00000001*/part*")), tmp_path / "store/t" / stopped)
     assert store.read("t").count() == 50
     assert store.write("t", spark.range(60)).count() == store.read("t").count() == 60
 
 
-def test_bucket_count_stays_with_the_table(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    rows = spark.range(50).withColumn("v", F.lit(1))
-    upsert_buckets(store, "t", rows, ["id"], ["id"], 32)
-    upsert_buckets(store, "t", rows.withColumn("v", F.lit(2)), ["id"], ["id"], 8)
-    assert store.read("t").agg(F.count("*"), F.min("v")).first() == (50, 2)
+def test_changes_replace_groups_and_may_be_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("headway.sources.store.MOST_CHANGES", 3)
+    log = ChangeLog(TableStore(spark, str(tmp_path / "store")), "t", ["k"])
+    table = lambda rows: spark.createDataFrame(rows, "k string, v int")
+    log.apply(table([("a", 1), ("a", 2), ("b", 1), (None, 1)]))
+    want = [(None, 7), ("a", 3), ("c", None)]
+    for _ in range(4):  # enough to write the table whole in between
+        log.apply(table([("a", 3), ("c", None), (None, 7)]), removed=table([("b", 0)]))
+        assert sorted(map(tuple, log.read().collect()), key=str) == sorted(want, key=str)
+    assert len(log.store.versions("t")) < 4
+    log.apply(table([("b", 5)]))
+    assert log.read().count() == 4
 
 
 def test_only_plain_decimals_are_numbers(spark):

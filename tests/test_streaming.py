@@ -50,11 +50,11 @@ def test_stream_facts_equal_batch_facts_across_restarts(spark, tiny_dir, tmp_pat
     want = svc.departure_facts(svc.departure_events(
         staging.clean_stop_times(feed.stop_times), staging.clean_trips(feed.trips), calendar,
         staging.classify_routes(feed.routes)))
-    _same(store.read("departure_facts").drop("bucket"), want)
+    _same(sfacts.stored_facts(store), want)
     # A restart with nothing new changes nothing.
     stream = stream_table(spark, src, "stop_times")
     run_to_completion(sfacts.start_departure_facts(stream, per_trip, store, checkpoint))
-    _same(store.read("departure_facts").drop("bucket"), want)
+    _same(sfacts.stored_facts(store), want)
 
 
 def test_stream_calendar_handles_late_rows(spark, tmp_path):
@@ -66,12 +66,12 @@ def test_stream_calendar_handles_late_rows(spark, tmp_path):
     _write_file(spark.createDataFrame(first, schema), f"{src}/calendar_dates/a.parquet")
     store = TableStore(spark, str(tmp_path / "store"))
     run_to_completion(scal.start_service_calendar(stream_table(spark, src, "calendar_dates"), store, store.path("cp")))
-    assert store.read("service_calendar").count() == 1
+    assert scal.stored_calendar(store).read().count() == 1
     _write_file(spark.createDataFrame(late, schema), f"{src}/calendar_dates/b.parquet")
     run_to_completion(scal.start_service_calendar(stream_table(spark, src, "calendar_dates"), store, store.path("cp")))
     want = svc.service_calendar(staging.active_service_dates(spark.createDataFrame(first + late, schema)))
-    _same(store.read("service_calendar").select(*scal.CALENDAR_COLUMNS), want)
-    got = {r["service_id"]: r for r in store.read("service_calendar").collect()}
+    _same(scal.stored_calendar(store).read().select(*scal.CALENDAR_COLUMNS), want)
+    got = {r["service_id"]: r for r in scal.stored_calendar(store).read().collect()}
     assert got["s"]["total_service_days"] == 5 and got["s"]["days_per_week"] == round(7 * 5 / 59, 2)
 
 

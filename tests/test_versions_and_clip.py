@@ -33,9 +33,9 @@ def test_merge_inserts_updates_deletes_and_is_idempotent(spark, tmp_path):
     _same(merged, v2)
     log = store.read("t_merge_log").first()
     assert (log["inserted"], log["updated"], log["deleted"]) == (2, 1, 1)
-    before = store.current_version("t")
+    before = store.versions("t")
     _same(versions.merge_service_levels(store, "t", v2), v2)
-    assert store.current_version("t") == before
+    assert store.versions("t") == before
 
 
 def test_snapshot_keeps_history(spark, tmp_path):
@@ -67,28 +67,15 @@ def test_store_versions_and_tombstones(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert not store.exists("x")
     store.write("x", spark.range(3))
-    first = store.current_version("x")
+    first = store.versions("x")
     store.write("x", spark.range(5))
-    assert store.read("x").count() == 5 and store.current_version("x") != first
+    assert store.read("x").count() == 5 and store.versions("x") != first
     store.mark_absent("x")
     assert not store.exists("x")
     store.write("x", spark.range(1).select(F.lit("again").alias("v")))
     assert store.read("x").first()["v"] == "again"
 
 
-def test_bucketed_writes_replace_only_named_buckets(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    rows = spark.createDataFrame([(b, f"v{b}") for b in range(4)], "bucket int, value string")
-    store.write_buckets("b", rows, "bucket", range(4), 4)
-    first = store.current_version("b")
-    store.write_buckets("b", spark.createDataFrame([(1, "new")], rows.schema), "bucket", [1, 2], 4)
-    got = sorted((r["bucket"], r["value"]) for r in store.read("b").collect())
-    assert got == [(0, "v0"), (1, "new"), (3, "v3")]
-    assert sorted(r["value"] for r in store.read_buckets("b", [0, 3]).collect()) == ["v0", "v3"]
-    # Untouched buckets still point at the first version's files.
-    assert '"0": "' + first.split('"0": "')[1].split('"')[0] in store.current_version("b")
-
-
 def test_salted_join_equals_plain_join(spark):
     from headway.operators.skew import salted_join
 
