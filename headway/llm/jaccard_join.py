@@ -185,7 +185,7 @@ def candidate_edges(classes: DataFrame, recall: float) -> DataFrame:
     signatures = classes.select("node", "signature")
     while not frontier.isEmpty():
         buckets = settle(frontier.groupBy("path").agg(F.count("*").alias("rows"), F.min("node").alias("pivot")).where("rows > 1"))
-        shared = settle(frontier.join(buckets, "path").join(signatures, "node"))
+        shared = settle(attach(frontier, buckets, "path").where("rows IS NOT NULL").join(signatures, "node"))
         small = shared.where(F.col("rows") <= BRUTE_FORCE_ROWS)
         packs = max(1, math.ceil(small.count() / PACK_ROWS))
         edges = edges.union(

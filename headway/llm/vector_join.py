@@ -4,8 +4,10 @@ Unit vectors with a cosine of at least ``similarity`` lie within a distance
 epsilon of each other.  Vectors are ordered by the grid cells (of side
 epsilon) that they occupy on the leading principal axes, and the order is cut
 into intervals.  The join recurses over pairs of interval sequences and skips
-a pair as soon as the boxes around both are further apart than epsilon; what
-remains is compared exactly, in double precision, block by block.  Each pair
+a pair as soon as the boxes around both are further apart than epsilon, where the
+length of what lies outside the leading axes counts as one more dimension.  What
+remains is compared block by block: in single precision with a safe margin
+first, and exactly, in double precision, where that leaves a chance.  Each pair
 of blocks returns counts of links and a forest that connects them, never
 pairs, so a large group of close vectors gives no quadratic output.
 
@@ -31,7 +33,9 @@ SIMILARITY = 0.95
 SAMPLE_VALUES = 1 << 22
 AXES = 8
 INTERVALS = 1024
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 4096
+#: Single precision is off by less than this, apart from what grows with the vectors' length.
+MARGIN = 1e-4
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
@@ -45,10 +49,11 @@ def _matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
 
 
 def _order_keys(units: np.ndarray, axes: np.ndarray, side: float, nodes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Positions on the axes, and sort keys: the grid cells, then the node to split crowded cells."""
+    """Positions on the axes with the length of the rest, and sort keys: the grid cells, then the node to split crowded cells."""
     at = units @ axes
     cells = (np.floor(at / side) + (1 << 15)).clip(0, (1 << 16) - 1).astype(">u2")
-    return at, [c.tobytes() + n.tobytes() for c, n in zip(cells, nodes.astype(">i8"), strict=True)]
+    rest = np.linalg.norm(units - at @ axes.T, axis=1)
+    return np.column_stack((at, rest)), [c.tobytes() + n.tobytes() for c, n in zip(cells, nodes.astype(">i8"), strict=True)]
 
 
 def _place(axes: np.ndarray, side: float, cuts: list[bytes]) -> Callable:
@@ -96,12 +101,17 @@ def _compare(similarity: float) -> Callable:
         within = table["within"][0].as_py()
         left, right = (np.arange(len(side)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
         close = [np.empty((0, 2), np.int64)]
+        rough, least = units.astype(np.float32), np.float32(similarity - MARGIN - units.shape[1] * 2.0**-22)
+        others = rough[right].T
         for i in range(0, len(left), 512):
             rows = left[i : i + 512]
-            near = units[rows] @ units[right].T >= similarity
+            near = rough[rows] @ others >= least
             if near.any():
                 a, b = np.nonzero(near)
-                close.append(np.stack((rows[a], right[b]), axis=1))
+                for k in range(0, len(a), 1 << 16):
+                    one, two = rows[a[k : k + (1 << 16)]], right[b[k : k + (1 << 16)]]
+                    sure = np.einsum("ij,ij->i", units[one], units[two]) >= similarity
+                    close.append(np.stack((one[sure], two[sure]), axis=1))
         pairs = np.concatenate(close)
         pairs = pairs[(size[pairs[:, 0]] == size[pairs[:, 1]]) & (pairs[:, 0] != pairs[:, 1])]
         # only rows with a link, mostly few, need the square matrix
@@ -156,9 +166,9 @@ def _join(classes: DataFrame, sample: pa.Table, length: int, similarity: float)
             _place(axes, epsilon, cuts), f"node long, vector {dict(classes.dtypes)['vector']}, copies long, interval long, at array<double>"
         )
     )
-    bounds = [f(F.col("at")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(axes.shape[1])]
+    bounds = [f(F.col("at")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(axes.shape[1] + 1)]
     boxes = placed.groupBy("interval").agg(F.count("*").alias("rows"), *bounds).orderBy("interval").collect()
-    low, high = (np.array([[b[f"{name}{i}"] for i in range(axes.shape[1])] for b in boxes]) for name in ("low", "high"))
+    low, high = (np.array([[b[f"{name}{i}"] for i in range(axes.shape[1] + 1)] for b in boxes]) for name in ("low", "high"))
     blocks = [math.ceil(b["rows"] / BLOCK_ROWS) for b in boxes]
     partners: dict[int, list[tuple]] = {b["interval"]: [] for b in boxes}
     for i, j in near_intervals(low, high, epsilon):
