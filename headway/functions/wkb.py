@@ -20,7 +20,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
-
+import pyarrow.compute as pc
 from pyspark.sql import types as T
 
 POINT_TYPE = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -147,27 +147,26 @@ def decode_wkb_column(values: pa.Array, srid: int) -> pa.StructArray:
     )
 
 
-def _ring_bytes(ring: list[dict]) -> bytes:
-    xy = np.array([(p["x"], p["y"]) for p in ring], dtype="<f8").reshape(-1)
-    return struct.pack("<I", len(ring)) + xy.tobytes()
-
-
-def _polygon_bytes(rings: list[list[dict]]) -> bytes:
-    return struct.pack("<BII", 1, _WKB_POLYGON, len(rings)) + b"".join(_ring_bytes(r) for r in rings)
+def encode_geometry_column(values: pa.StructArray) -> pa.Array:
+    """Encode an Arrow column of nested geometries as a little-endian binary WKB column.
 
+    Vertices go from Arrow's buffers to the output as they lie in memory, one
+    slice per ring.
+    """
+    polygons = values.field("polygons")
+    parts, rings = polygons.values, polygons.values.values
+    points = np.stack([rings.values.field(axis).to_numpy(zero_copy_only=False) for axis in "xy"], axis=1).astype("<f8").tobytes()
 
-def encode_geometry(geometry: dict | None) -> bytes | None:
-    """Little-endian WKB of one geometry value in the nested layout."""
-    if geometry is None or geometry["polygons"] is None:
-        return None
-    parts = geometry["polygons"]
-    if geometry.get("multi") or len(parts) != 1:
-        return struct.pack("<BII", 1, _WKB_MULTIPOLYGON, len(parts)) + b"".join(
-            _polygon_bytes(p) for p in parts
-        )
-    return _polygon_bytes(parts[0])
+    def spans(lists: pa.ListArray) -> list[tuple[int, int]]:
+        at = lists.offsets.to_pylist()
+        return list(zip(at[:-1], at[1:], strict=True))
 
-
-def encode_geometry_column(values: pa.Array) -> pa.Array:
-    """Encode an Arrow column of nested geometries as a binary WKB column."""
-    return pa.array([encode_geometry(g) for g in values.to_pylist()], pa.binary())
+    ring_bytes = [struct.pack("<I", b - a) + points[16 * a : 16 * b] for a, b in spans(rings)]
+    part_bytes = [struct.pack("<BII", 1, _WKB_POLYGON, b - a) + b"".join(ring_bytes[a:b]) for a, b in spans(parts)]
+    present = pc.and_(values.is_valid(), polygons.is_valid()).to_pylist()
+    encoded = [
+        None if not here else part_bytes[a] if b - a == 1 and not multi
+        else struct.pack("<BII", 1, _WKB_MULTIPOLYGON, b - a) + b"".join(part_bytes[a:b])
+        for here, multi, (a, b) in zip(present, values.field("multi").to_pylist(), spans(polygons), strict=True)
+    ]
+    return pa.array(encoded, pa.binary())

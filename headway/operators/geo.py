@@ -170,6 +170,13 @@ def geometry_counts(column: str = "geometry") -> dict[str, Column]:
     }
 
 
+def meets_box(geometry: Column, box: tuple[float, float, float, float]) -> Column:
+    """Whether the bounds of a decoded geometry, over all its parts, meet a box (min x, min y, max x, max y), edges included."""
+    vertices = F.flatten(F.flatten(geometry["polygons"]))
+    xs, ys = F.transform(vertices, lambda v: v["x"]), F.transform(vertices, lambda v: v["y"])
+    return (F.array_min(xs) <= box[2]) & (F.array_max(xs) >= box[0]) & (F.array_min(ys) <= box[3]) & (F.array_max(ys) >= box[1])
+
+
 def square_rings(lon: Column, lat: Column, half_width: float) -> Column:
     """A closed WGS84 square ring: lower-left, lower-right, upper-right, upper-left, lower-left."""
     h = F.lit(half_width)

@@ -22,6 +22,8 @@ from headway.sources.tables import path_exists, read_feed, read_table, read_zone
 
 ZONE_WITH_POPULATION = (*svc.ZONE_KEYS, "aantal_inwoners")
 WALKING_METRES = 400.0
+#: The regional box in RD metres: min x, min y, max x, max y.
+REGION = (84093.0, 467988.0, 152493.0, 540814.0)
 
 
 def _models(spark: SparkSession, base: str) -> Models:
@@ -256,6 +258,20 @@ def raw_boundaries(spark: SparkSession, base: str, layer: str = "buurten") -> Da
     return read_zones(spark, base).select(*kept, "geometry")
 
 
+def load_region(spark: SparkSession, pattern: str, store: TableStore, box=REGION, layer: str = "buurten") -> DataFrame:
+    """Load the neighbourhoods whose bounds meet ``box`` from all GeoPackage files that match ``pattern``.
+
+    Replaces the raw boundary table; water and unpopulated zones count too, and
+    features without geometry don't.
+    """
+    raw = scan_boundary_layer(spark, pattern, layer, [*svc.ZONE_KEYS, "aantal_inwoners"], box=box)
+    decoded = geo.decode_boundaries(raw.where("geometry IS NOT NULL"))
+    kept = geo.export_boundaries(decoded.where(geo.meets_box(F.col("geometry"), box)))
+    loaded = store.write("raw_zones", kept.select(*svc.ZONE_KEYS, F.col("aantal_inwoners").cast("int"), "geometry"))
+    store.write("load_audit", table_row_counts({"zones": loaded}))
+    return loaded
+
+
 def load_zone_boundaries(spark: SparkSession, base: str) -> DataFrame:
     """Load the boundary layer's join keys, population and WKB into the raw boundary table."""
     store = TableStore.for_job(spark, "load_zone_boundaries", scope=base)

@@ -9,7 +9,9 @@ rest of the pipeline treats it like any other boundary table.  Files must
 sit on a filesystem the executors can open.
 
 Options: ``path`` (a glob of files), ``layer`` (the feature table),
-``columns`` (comma-separated attributes to keep), ``rows_per_partition``.
+``columns`` (comma-separated attributes to keep), ``rows_per_partition`` and
+``box`` (min x, min y, max x, max y): if the layer has a spatial index, only
+features whose rounded bounds meet the box are read.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ import sqlite3
 import struct
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 SOURCE_NAME = "geopackage"
+BATCH_ROWS = 2000
+_ARROW = {LongType: pa.int64(), DoubleType: pa.float64(), BinaryType: pa.binary(), StringType: pa.string()}
 _ENVELOPE_BYTES = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}
 
 
@@ -85,6 +90,8 @@ class _LayerReader(DataSourceReader):
         self.columns = [f.name for f in schema.fields if f.name != "geometry"]
         self.geometry = geometry
         self.step = int(options.get("rows_per_partition", 50000))
+        self.box = [float(v) for v in options["box"].split(",")] if options.get("box") else None
+        self.types = [_ARROW[type(f.dataType)] for f in schema.fields if f.name != "geometry"] + [pa.binary()]
 
     def partitions(self) -> Sequence[InputPartition]:
         out = []
@@ -97,17 +104,19 @@ class _LayerReader(DataSourceReader):
                 out.append(_Range(path, start, min(start + self.step - 1, hi)))
         return out
 
-    def read(self, partition: _Range) -> Iterator[tuple]:
+    def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
         cols = ", ".join(f'"{c}"' for c in self.columns + [self.geometry])
-        sql = f'SELECT {cols} FROM "{self.layer}" WHERE rowid BETWEEN ? AND ? ORDER BY rowid'
+        where, values = "rowid BETWEEN ? AND ?", [partition.lo, partition.hi]
         with _connect(partition.path) as con:
-            cursor = con.execute(sql, (partition.lo, partition.hi))
-            while True:
-                rows = cursor.fetchmany(1000)
-                if not rows:
-                    break
-                for row in rows:
-                    yield (*row[:-1], gpkg_to_wkb(row[-1]))
+            index = f"rtree_{self.layer}_{self.geometry}"
+            if self.box and con.execute("SELECT 1 FROM sqlite_master WHERE lower(name) = lower(?)", (index,)).fetchone():
+                where += f' AND rowid IN (SELECT id FROM "{index}" WHERE minx <= ? AND maxx >= ? AND miny <= ? AND maxy >= ?)'
+                min_x, min_y, max_x, max_y = self.box
+                values += [max_x, min_x, max_y, min_y]
+            cursor = con.execute(f'SELECT {cols} FROM "{self.layer}" WHERE {where} ORDER BY rowid', values)
+            while rows := cursor.fetchmany(BATCH_ROWS):
+                columns = [*list(zip(*rows, strict=True))[:-1], [gpkg_to_wkb(row[-1]) for row in rows]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, self.types, strict=True)], names=[*self.columns, "geometry"])
 
 
 class GeoPackageSource(DataSource):
@@ -142,15 +151,16 @@ class GeoPackageSource(DataSource):
 
 
 def scan_boundary_layer(
-    spark: SparkSession, pattern: str, layer: str, columns: Sequence[str], rows_per_partition: int = 50000
+    spark: SparkSession, pattern: str, layer: str, columns: Sequence[str], rows_per_partition: int = 50000,
+    box: tuple[float, float, float, float] | None = None,
 ) -> DataFrame:
-    """Read ``columns`` and the geometry (as WKB) of one layer of every matching file."""
+    """Read ``columns`` and the geometry (as WKB) of one layer of every matching file.
+
+    With ``box`` (min x, min y, max x, max y), features far from it may be
+    left out; :func:`headway.operators.geo.meets_box` tells exactly.
+    """
     spark.dataSource.register(GeoPackageSource)
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("path", pattern)
-        .option("layer", layer)
-        .option("columns", ",".join(columns))
-        .option("rows_per_partition", str(rows_per_partition))
-        .load()
-    )
+    reader = spark.read.format(SOURCE_NAME).option("path", pattern).option("layer", layer).option("columns", ",".join(columns))
+    if box:
+        reader = reader.option("box", ",".join(map(repr, box)))
+    return reader.option("rows_per_partition", str(rows_per_partition)).load()
