@@ -33,7 +33,9 @@ SIMILARITY = 0.95
 SAMPLE_VALUES = 1 << 22
 AXES = 8
 INTERVALS = 1024
-BLOCK_ROWS = 4096
+#: Vectors and values that a block may hold.  Every vector is copied to each block that it is compared with, so few large blocks are best.
+BLOCK_ROWS = 16_384
+BLOCK_VALUES = 1 << 22
 #: Single precision is off by less than this, apart from what grows with the vectors' length.
 MARGIN = 1e-4
 
@@ -159,7 +161,8 @@ def _join(classes: DataFrame, sample: pa.Table, length: int, similarity: float)
     units = _matrix(sample["vector"], length)
     axes = np.linalg.eigh(np.cov(units, rowvar=False).reshape(length, length) if len(units) > 1 else np.eye(length))[1][:, ::-1][:, :AXES]
     keys = sorted(_order_keys(units, axes, epsilon, sample["node"].to_numpy())[1])
-    intervals = min(INTERVALS, math.ceil(classes.count() / BLOCK_ROWS))
+    block_rows = max(1, min(BLOCK_ROWS, BLOCK_VALUES // length))
+    intervals = min(INTERVALS, math.ceil(classes.count() / block_rows))
     cuts = [keys[len(keys) * i // intervals] for i in range(1, intervals)]
     placed = settle(
         classes.select("node", "vector", "copies").mapInArrow(
@@ -169,7 +172,7 @@ def _join(classes: DataFrame, sample: pa.Table, length: int, similarity: float)
     bounds = [f(F.col("at")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(axes.shape[1] + 1)]
     boxes = placed.groupBy("interval").agg(F.count("*").alias("rows"), *bounds).orderBy("interval").collect()
     low, high = (np.array([[b[f"{name}{i}"] for i in range(axes.shape[1] + 1)] for b in boxes]) for name in ("low", "high"))
-    blocks = [math.ceil(b["rows"] / BLOCK_ROWS) for b in boxes]
+    blocks = [math.ceil(b["rows"] / block_rows) for b in boxes]
     partners: dict[int, list[tuple]] = {b["interval"]: [] for b in boxes}
     for i, j in near_intervals(low, high, epsilon):
         a, b = boxes[i]["interval"], boxes[j]["interval"]
