@@ -36,6 +36,7 @@ INTERVALS = 1024
 #: Vectors and values that a block may hold.  Every vector is copied to each block that it is compared with, so few large blocks are best.
 BLOCK_ROWS = 16_384
 BLOCK_VALUES = 1 << 22
+TILE = 1024
 #: Single precision is off by less than this, apart from what grows with the vectors' length.
 MARGIN = 1e-4
 
@@ -104,14 +105,15 @@ def _compare(similarity: float) -> Callable:
         left, right = (np.arange(len(side)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
         close = [np.empty((0, 2), np.int64)]
         rough, least = units.astype(np.float32), np.float32(similarity - MARGIN - units.shape[1] * 2.0**-22)
-        others = rough[right].T
-        for i in range(0, len(left), 512):
-            rows = left[i : i + 512]
-            near = rough[rows] @ others >= least
-            if near.any():
-                a, b = np.nonzero(near)
-                for k in range(0, len(a), 1 << 16):
-                    one, two = rows[a[k : k + (1 << 16)]], right[b[k : k + (1 << 16)]]
+        # tiles that fit into the processor's cache; within a block, those on one side of the diagonal
+        for i in range(0, len(left), TILE):
+            rows = left[i : i + TILE]
+            for j in range(i if within else 0, len(right), TILE):
+                columns = right[j : j + TILE]
+                near = np.flatnonzero(rough[rows] @ rough[columns].T >= least)
+                for k in range(0, len(near), 1 << 16):
+                    a, b = np.divmod(near[k : k + (1 << 16)], len(columns))
+                    one, two = rows[a], columns[b]
                     sure = np.einsum("ij,ij->i", units[one], units[two]) >= similarity
                     close.append(np.stack((one[sure], two[sure]), axis=1))
         pairs = np.concatenate(close)
