@@ -7,8 +7,8 @@ rollup check compares grand (or grouped) totals of two tables.  An empty
 table passes every check, so callers that care must also check row counts.
 
 :func:`quality_report` runs a list of rules and returns one result row per
-rule.  Not-null, range and relationship rules on the same table share a
-single scan and aggregation; the others are one aggregation each.
+rule.  Not-null and range rules on the same table share one aggregation, and
+all uniqueness and relationship rules share one grouping of their keys.
 """
 
 from __future__ import annotations
@@ -118,6 +118,28 @@ def _row(rule: Rule, failures: Column) -> list[Column]:
     ]
 
 
+def key_counts(tables: dict[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """How often each (table, column) of ``columns`` holds a value: ``value``, ``n0``, ``n1`` and so on.
+
+    All columns are counted in one grouping, before anything is shuffled, so
+    each table is read once and a hot key moves as one row per task.  Values
+    are compared as text; nulls are left out.
+    """
+    def keys(table: str) -> Column:
+        of_table = [(i, column) for i, (owner, column) in enumerate(columns) if owner == table]
+        return F.inline(F.array(*[F.struct(F.lit(i).alias("source"), F.col(c).cast("string").alias("value")) for i, c in of_table]))
+
+    values = reduce(DataFrame.unionByName, [tables[table].select(keys(table)) for table in dict.fromkeys(t for t, _ in columns)])
+    counts = [F.count_if(F.col("source") == i).alias(f"n{i}") for i in range(len(columns))]
+    return values.where("value IS NOT NULL").groupBy("value").agg(*counts)
+
+
+def _counted(counts: DataFrame, failures: Sequence[tuple[Rule, Column]]) -> DataFrame:
+    """One report row per rule from a single aggregation over ``counts``."""
+    totals = counts.agg(*[F.coalesce(failed, F.lit(0)).alias(f"r{i}") for i, (_, failed) in enumerate(failures)])
+    return totals.select(F.inline(F.array(*[F.struct(*_row(rule, F.col(f"r{i}"))) for i, (rule, _) in enumerate(failures)])))
+
+
 def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: table_name, column_name, check_name, failures, passed.
 
@@ -128,53 +150,40 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
     ``params['total']`` aggregate).
     """
     parts: list[DataFrame] = []
-    row_rules = ("not_null", "accepted_range", "relationships")
-    by_table: dict[str, list[Rule]] = {}
-    for rule in rules:
-        if rule.check in row_rules:
-            by_table.setdefault(rule.table, []).append(rule)
-    # Row-level rules of one table share one pass: relationship parents are
-    # left-joined as distinct keys, then one aggregation counts every rule.
-    for table, table_rules in by_table.items():
-        df = tables[table]
-        exprs = []
-        for i, rule in enumerate(table_rules):
-            if rule.check == "not_null":
-                cond = F.col(rule.column).isNull()
-            elif rule.check == "accepted_range":
-                cond = out_of_range(rule.column, rule.params.get("min_value"), rule.params.get("max_value"))
-            else:
-                flag = f"__parent_{i}"
-                keys = (
-                    tables[rule.params["to"]]
-                    .select(F.col(rule.params["field"]).alias(f"__key_{i}"))
-                    .filter(F.col(f"__key_{i}").isNotNull())
-                    .distinct()
-                    .withColumn(flag, F.lit(True))
-                )
-                df = df.join(keys, F.col(rule.column) == F.col(f"__key_{i}"), "left")
-                cond = F.col(rule.column).isNotNull() & F.col(flag).isNull()
-            exprs.append(F.count_if(cond).alias(f"r{i}"))
-        counts = df.agg(*exprs)
-        rows = [F.struct(*_row(rule, F.col(f"r{i}"))) for i, rule in enumerate(table_rules)]
-        parts.append(counts.select(F.inline(F.array(*rows))))
+    per_table: dict[str, list[tuple[Rule, Column]]] = {}
+    key_rules: list[Rule] = []
     for rule in rules:
-        df = tables[rule.table]
-        if rule.check == "unique":
-            failing = check_unique(df, rule.column)
+        if rule.check == "not_null":
+            per_table.setdefault(rule.table, []).append((rule, F.count_if(F.col(rule.column).isNull())))
+        elif rule.check == "accepted_range":
+            outside = out_of_range(rule.column, rule.params.get("min_value"), rule.params.get("max_value"))
+            per_table.setdefault(rule.table, []).append((rule, F.count_if(outside)))
+        elif rule.check in ("unique", "relationships"):
+            key_rules.append(rule)
         elif rule.check == "rollup_reconciles":
             failing = check_rollup_reconciles(
-                df,
+                tables[rule.table],
                 rule.column,
                 tables[rule.params["parent"]],
                 rule.params["parent_column"],
                 tolerance=rule.params.get("tolerance", ROLLUP_TOLERANCE),
                 total=rule.params.get("total"),
             )
-        elif rule.check in row_rules:
-            continue
+            parts.append(failing.agg(*_row(rule, F.count(F.lit(1)))))
         else:
             raise ValueError(f"unknown check {rule.check!r}")
-        parts.append(failing.agg(*_row(rule, F.count(F.lit(1)))))
+    parts += [_counted(tables[table], failures) for table, failures in per_table.items()]
+    if key_rules:
+        parents = [(rule.params["to"], rule.params["field"]) for rule in key_rules if rule.check == "relationships"]
+        columns = list(dict.fromkeys([(rule.table, rule.column) for rule in key_rules] + parents))
+        n = {column: F.col(f"n{i}") for i, column in enumerate(columns)}
+
+        def failed(rule: Rule) -> Column:
+            own = n[rule.table, rule.column]
+            if rule.check == "unique":
+                return F.count_if(own > 1)
+            return F.sum(F.when(n[rule.params["to"], rule.params["field"]] == 0, own))
+
+        parts.append(_counted(key_counts(tables, columns), [(rule, failed(rule)) for rule in key_rules]))
     report = reduce(lambda a, b: a.unionByName(b), parts)
     return report.withColumn("passed", F.col("failures") == 0)
