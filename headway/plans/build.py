@@ -80,9 +80,8 @@ STORED = ("int_stop_buurt", "fct_departures", "mart_service_level_by_stop", "mar
 
 # Staged calls and trips can be stored bucketed by trip_id (``buckets=``), so
 # the events join reads co-located buckets instead of shuffling the largest
-# table.  Storing them costs one
-# shuffle and write of the calls, so it pays off when several jobs reuse the
-# staged tables; a single build does not need it.
+# table.  Storing them costs one shuffle and write of the calls, so it pays off
+# when several jobs reuse the staged tables; a single build does not need it.
 CO_LOCATED = ("stg_stop_times", "stg_trips")
 
 
