@@ -3,7 +3,7 @@
 A GeoPackage is a SQLite file; each feature table stores its geometry as a
 small header (magic ``GP``, flags, SRS id and an optional envelope) followed
 by standard WKB.  The ``geopackage`` data source plans one input partition
-per file and range of row ids, reads only the requested columns with the
+per file and range of features, reads only the requested columns with the
 standard ``sqlite3`` module, and returns the geometry as plain WKB, so the
 rest of the pipeline treats it like any other boundary table.  Files must
 sit on a filesystem the executors can open.
@@ -94,15 +94,19 @@ class _LayerReader(DataSourceReader):
         self.types = [_ARROW[type(f.dataType)] for f in schema.fields if f.name != "geometry"] + [pa.binary()]
 
     def partitions(self) -> Sequence[InputPartition]:
-        out = []
-        for path in sorted(glob.glob(self.options["path"])):
-            with _connect(path) as con:
-                lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.layer}"').fetchone()
-            if lo is None:
-                continue
-            for start in range(lo, hi + 1, self.step):
-                out.append(_Range(path, start, min(start + self.step - 1, hi)))
-        return out
+        return [part for path in sorted(glob.glob(self.options["path"])) for part in self._ranges(path)]
+
+    def _ranges(self, path: str) -> Iterator[_Range]:
+        """Ranges of row ids that hold ``step`` features each, however wide the gaps between ids are."""
+        with _connect(path) as con:
+            lo, last = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.layer}"').fetchone()
+            while lo is not None:
+                following = None
+                if last - lo >= self.step:
+                    query = f'SELECT rowid FROM "{self.layer}" WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?'
+                    following = con.execute(query, (lo, self.step)).fetchone()
+                yield _Range(path, lo, following[0] - 1 if following else last)
+                lo = following[0] if following else None
 
     def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
         cols = ", ".join(f'"{c}"' for c in self.columns + [self.geometry])

@@ -44,6 +44,18 @@ def test_layer_scan(spark, tmp_path):
     assert decoded["geometry"]["polygons"][0][0][1].asDict() == {"x": 2500.0, "y": 0.0}
 
 
+def test_partitions_follow_the_features_however_wide_the_gaps_between_ids(spark, tmp_path):
+    path = str(tmp_path / "a.gpkg")
+    _make_gpkg(path, 25)
+    con = sqlite3.connect(path)
+    con.execute("UPDATE buurten SET fid = -fid * 1000000")
+    con.commit()
+    con.close()
+    df = scan_boundary_layer(spark, path, "buurten", ["fid"], 10)
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(r["fid"] for r in df.collect()) == [-i * 1000000 for i in range(25, 0, -1)]
+
+
 def test_a_box_reads_only_what_its_index_finds(spark, tmp_path):
     path = str(tmp_path / "a.gpkg")
     _make_gpkg(path, 25)
