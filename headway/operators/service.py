@@ -308,13 +308,20 @@ def departures_by_stop_and_date(events: DataFrame, active_dates: DataFrame, stop
     """Departures of every boarding stop on every date, repeated calendar rows counting once.
 
     Events are counted per stop and service before they meet the dates, so
-    neither a busy stop nor a weekday service multiplies single calls.
+    neither a busy stop nor a weekday service multiplies single calls.  The
+    services of a stop are brought together before their dates are listed: a
+    task then holds one sum per stop and date, not one per service and date.
     """
     calls = events.groupBy("stop_id", "service_id").agg(F.count(F.lit(1)).alias("calls"))
-    dates = active_dates.where(F.col("service_date").isNotNull()).groupBy("service_id").agg(F.collect_set("service_date").alias("dates"))
+    # sorted, the dates of similar services compress well on their way to the stops
+    dates = active_dates.where(F.col("service_date").isNotNull()).groupBy("service_id").agg(
+        F.array_sort(F.collect_set("service_date")).alias("dates")
+    )
     return (
         calls.join(stops.select("stop_id"), "stop_id", "left_semi")
         .join(dates, "service_id")
+        .select("stop_id", "calls", "dates")
+        .repartition("stop_id")
         .select(F.explode("dates").alias("service_date"), "stop_id", "calls")
         .groupBy("service_date", "stop_id").agg(F.sum("calls").alias("departures"))
     )

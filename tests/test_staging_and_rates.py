@@ -125,6 +125,17 @@ def test_unserved_stop_gets_zeros(spark):
     assert [r["stop_id"] for r in svc.unserved_boarding_stops(facts, stops).collect()] == ["b"]
 
 
+def test_dates_are_listed_where_all_services_of_a_stop_are(spark):
+    events = spark.createDataFrame([("a", "w"), ("a", "w"), ("a", "x"), ("b", "x"), ("station", "x"), (None, "x")], "stop_id string, service_id string")
+    days = [dt.date(2027, 1, 4), dt.date(2027, 1, 5)]
+    dates = spark.createDataFrame([("w", days[0]), ("w", days[0]), ("w", None), ("x", days[0]), ("x", days[1])], "service_id string, service_date date")
+    stops = spark.createDataFrame([("a",), ("a",), ("b",)], "stop_id string")
+    found = svc.departures_by_stop_and_date(events, dates, stops)
+    assert sorted(tuple(r) for r in found.collect()) == [(days[0], "a", 3), (days[0], "b", 1), (days[1], "a", 1), (days[1], "b", 1)]
+    # a task finishes the sums of its stops: none are shuffled once more by date
+    assert "hashpartitioning(service_date" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_zone_population_filter(spark):
     from headway.operators import geo
 
